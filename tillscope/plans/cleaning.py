@@ -134,7 +134,7 @@ def combined_lines(ws: Workspace) -> DataFrame:
     return ws.table("raw_lines", build)
 
 
-def _rules(ws: Workspace) -> dict[str, list[str]]:
+def junk_rules(ws: Workspace) -> dict[str, list[str]]:
     return ws.value("rules", lambda: rules_by_kind(read_description_rules(ws.spark, ws.paths.description_rules)))
 
 
@@ -148,7 +148,7 @@ def _non_product_codes(ws: Workspace) -> list[str]:
 
 def screened_lines(ws: Workspace) -> DataFrame:
     """Step 1 applied, with `copies`, `junk_rule` and `drop_step` per kept line."""
-    return ws.table("screened_lines", lambda: screen(dedup_lines(combined_lines(ws)), _rules(ws)))
+    return ws.table("screened_lines", lambda: screen(dedup_lines(combined_lines(ws)), junk_rules(ws)))
 
 
 def text_clean_lines(ws: Workspace) -> DataFrame:
