@@ -1,0 +1,42 @@
+"""Special functions as native Spark expressions.
+
+Spark SQL has no log-gamma function. `log_gamma` is built from plain
+arithmetic so that likelihoods stay inside whole-stage code generation and can
+be evaluated over the data in one aggregation per optimiser step.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_HALF_LOG_TWO_PI = 0.5 * math.log(2.0 * math.pi)
+_SHIFT = 8
+
+
+def log_gamma(z: Column) -> Column:
+    """ln Gamma(z) for z > 0, absolute error below 1e-10.
+
+    Shifts the argument up by 8 with Gamma(z) = Gamma(z + 8) / (z (z+1) ... (z+7)),
+    then applies Stirling's series with four correction terms.
+    """
+    w = z + F.lit(float(_SHIFT))
+    shift = F.lit(0.0)
+    for i in range(_SHIFT):
+        shift = shift + F.log(z + F.lit(float(i)))
+    inv = F.lit(1.0) / w
+    inv2 = inv * inv
+    series = inv * (
+        F.lit(1.0 / 12.0)
+        - inv2 * (F.lit(1.0 / 360.0) - inv2 * (F.lit(1.0 / 1260.0) - inv2 * F.lit(1.0 / 1680.0)))
+    )
+    stirling = (w - F.lit(0.5)) * F.log(w) - w + F.lit(_HALF_LOG_TWO_PI) + series
+    return stirling - shift
+
+
+def log_add_exp(a: Column, b: Column) -> Column:
+    """ln(exp(a) + exp(b)) without overflow; b may be null (treated as -infinity)."""
+    hi = F.greatest(a, F.coalesce(b, a))
+    return F.when(b.isNull(), a).otherwise(hi + F.log(F.exp(a - hi) + F.exp(b - hi)))

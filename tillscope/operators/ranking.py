@@ -26,6 +26,19 @@ def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def join_on_groups(left: DataFrame, right: DataFrame, group_cols: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on group columns treating nulls as equal (a null segment is a group of its own)."""
+    g = list(group_cols)
+    if not g:
+        raise ValueError("join_on_groups needs at least one key column")
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in g else F.col(c) for c in right.columns])
+    cond = None
+    for c in g:
+        part = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+        cond = part if cond is None else cond & part
+    return left.join(renamed, on=cond, how=how).drop(*[f"_r_{c}" for c in g])
+
+
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
         return buckets
@@ -60,7 +73,7 @@ def running_totals(
     value = F.col("_o0").cast("double")
     if g:
         bounds = x.groupBy(*g).agg(sketch)
-        x = x.join(bounds, on=g, how="inner")
+        x = join_on_groups(x, bounds, g)
         edges = [F.element_at("_bounds", i + 1) for i in range(len(probs))]
     else:
         row = x.agg(sketch).first()
@@ -81,7 +94,7 @@ def running_totals(
     if not g:
         # At most one row per bucket, a size fixed by `buckets`.
         offsets = F.broadcast(offsets)
-    x = x.join(offsets, on=[*g, "_bucket"], how="inner")
+    x = join_on_groups(x, offsets, [*g, "_bucket"])
     inside = (
         Window.partitionBy(*g, "_bucket")
         .orderBy(*order_cols)
@@ -123,7 +136,7 @@ def exact_quantiles(
 
     if g:
         sizes = counts.groupBy(*g).agg(F.sum("_c").alias("_n"))
-        ranked = ranked.join(sizes, on=g, how="inner")
+        ranked = join_on_groups(ranked, sizes, g)
         n = F.col("_n")
     else:
         total = counts.agg(F.sum("_c")).first()[0]
