@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 _TWO_POW_53 = float(2**53)
-# Above this mean the Poisson draw uses the normal approximation.
-NORMAL_FROM = 1000.0
+# Above this mean the Poisson draw uses the normal approximation (exp(-mean) must not underflow below it).
+NORMAL_FROM = 200.0
 
 
 def uniform01(*cols: Column) -> Column:
@@ -85,3 +85,71 @@ def replicate(
     expanded = df.withColumn(replicate_col, F.explode(F.sequence(F.lit(1), F.lit(replicates))))
     key = [F.col(replicate_col), *[F.col(c).cast("string") for c in key_cols]]
     return expanded.withColumn(weight_col, poisson_weight(F.col(count_col), seed, *key))
+
+
+def bootstrap_medians(
+    values: DataFrame,
+    group_cols: list[str],
+    value_col: str,
+    replicates: int,
+    seed: int,
+    band_sigmas: float = 8.0,
+) -> DataFrame:
+    """Median (midpoint rule) of each group in each of `replicates` Poisson resamples.
+
+    Returns (group..., replicate, median, outside) where `outside` flags the
+    practically impossible case of a resampled median leaving the central band.
+
+    Only values within `band_sigmas` * sqrt(n) ranks of a group's median get
+    their own weight; the values below and above the band are collapsed into one
+    row each, weighted Poisson(count below) and Poisson(count above). The
+    resampled median only depends on how many resampled items fall below the
+    band, so this is exact in distribution while the work per replicate grows
+    with sqrt(n) instead of n.
+    """
+    from tillscope.operators.ranking import join_on_groups, running_totals
+
+    g = list(group_cols)
+    counts = (
+        values.where(F.col(value_col).isNotNull())
+        .groupBy(*g, F.col(value_col).cast("double").alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    ranked = running_totals(counts, ["_v"], "_c", g)
+    sizes = counts.groupBy(*g).agg(F.sum("_c").alias("_n"))
+    ranked = join_on_groups(ranked, sizes, g)
+    half = (F.col("_n") - 1) / 2.0
+    width = F.greatest(F.lit(50.0), F.lit(band_sigmas) * F.sqrt(F.col("_n")))
+    lo, hi = half - width, half + width
+    place = F.when(F.col("cum_through") <= lo, F.lit(-1)).when(F.col("cum_before") > hi, F.lit(1)).otherwise(F.lit(0))
+    tagged = ranked.withColumn("_place", place)
+    band = tagged.where(F.col("_place") == 0).select(*g, "_v", "_c", "_place")
+    tails = (
+        tagged.where(F.col("_place") != 0)
+        .groupBy(*g, "_place")
+        .agg(F.sum("_c").alias("_c"))
+        .withColumn("_v", F.when(F.col("_place") < 0, F.lit(-1e308)).otherwise(F.lit(1e308)))
+        .select(*g, "_v", "_c", "_place")
+    )
+    items = band.unionByName(tails)
+    reps = replicate(items, replicates, seed, [*g, "_v"], "_c", weight_col="_w", replicate_col="replicate")
+    reps = reps.where(F.col("_w") > 0)
+    keys = [*g, "replicate"]
+    run = running_totals(reps, ["_v"], "_w", keys, buckets=1, before="_wb", through="_wt")
+    totals = reps.groupBy(*keys).agg(F.sum("_w").alias("_W"))
+    run = join_on_groups(run, totals, keys)
+    pos = (F.col("_W") - 1) / 2.0
+
+    def at(rank: Column) -> Column:
+        return (F.col("_wb") <= rank) & (rank < F.col("_wt"))
+
+    med = run.groupBy(*keys).agg(
+        F.max(F.when(at(F.floor(pos)), F.col("_v"))).alias("_lo"),
+        F.max(F.when(at(F.ceil(pos)), F.col("_v"))).alias("_hi"),
+        F.max(F.when(at(F.floor(pos)) | at(F.ceil(pos)), F.col("_place") != 0)).alias("outside"),
+    )
+    return med.select(
+        *keys,
+        F.when(~F.col("outside"), (F.col("_lo") + F.col("_hi")) / 2.0).alias("median"),
+        "outside",
+    )

@@ -60,7 +60,8 @@ def running_totals(
     `before` is the sum over rows strictly earlier in the order, `through` adds the
     row itself. The order must be total (add tie-breakers) for ranks to be
     deterministic. The first order expression must be numeric, date or timestamp:
-    it defines the buckets.
+    it defines the buckets. With `buckets=1` (many small groups, such as
+    bootstrap replicates) each group is sorted as one window partition.
     """
     order_cols = [_as_col(c) for c in order]
     g = list(group_cols)
@@ -68,6 +69,14 @@ def running_totals(
     x = df.withColumn("_o0", order_cols[0]).withColumn(
         "_w", F.lit(1).cast("long") if weight is None else _as_col(weight)
     )
+    if n_buckets == 1:
+        # Many small groups: each group is one window partition already.
+        inside = (
+            Window.partitionBy(*g).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        x = x.withColumn(through, F.sum("_w").over(inside))
+        x = x.withColumn(before, F.col(through) - F.col("_w"))
+        return x.drop("_o0", "_w")
     probs = [i / n_buckets for i in range(1, n_buckets)]
     sketch = F.percentile_approx(F.col("_o0").cast("double"), probs, 10000).alias("_bounds")
     value = F.col("_o0").cast("double")

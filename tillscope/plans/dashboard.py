@@ -18,7 +18,6 @@ from tillscope.plans.reporting import MONEY, identified_customers, valid_sales_t
 from tillscope.plans.star import UNKNOWN_KEY, dim_product_table
 from tillscope.plans.workspace import Workspace
 
-ALL_ROWS = Window.partitionBy()
 MIN_COUNTRY_CUSTOMERS = 20
 
 
@@ -49,7 +48,7 @@ def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return per.select(
         "year_month",
         "revenue",
-        F.avg(F.col("revenue").cast("double")).over(ALL_ROWS).alias("avg_month_revenue"),
+        F.avg(F.col("revenue").cast("double")).over(Window.partitionBy()).alias("avg_month_revenue"),
         partial.cast("int").alias("is_partial_month"),
     )
 
@@ -58,9 +57,9 @@ def top_countries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten countries with most revenue, their share, and how many countries are below 1%."""
     ws = Workspace(spark, source_dir)
     per = valid_sales_table(ws).groupBy("country_name").agg(F.sum("sales_amount").cast(MONEY).alias("revenue"))
-    per = per.withColumn("share", F.col("revenue").cast("double") / F.sum(F.col("revenue").cast("double")).over(ALL_ROWS))
+    per = per.withColumn("share", F.col("revenue").cast("double") / F.sum(F.col("revenue").cast("double")).over(Window.partitionBy()))
     per = per.withColumn(
-        "countries_below_1pct", F.sum((F.col("share") < 0.01).cast("long")).over(ALL_ROWS)
+        "countries_below_1pct", F.sum((F.col("share") < 0.01).cast("long")).over(Window.partitionBy())
     )
     return top_k(per, [F.col("revenue").desc(), F.col("country_name").asc()], 10)
 
@@ -82,7 +81,7 @@ def pareto_table(ws: Workspace) -> DataFrame:
         F.sum("revenue").over(upto).cast(MONEY).alias("cumulative_revenue"),
     ).withColumn(
         "cumulative_pct",
-        F.col("cumulative_revenue").cast("double") / F.sum(F.col("revenue").cast("double")).over(ALL_ROWS),
+        F.col("cumulative_revenue").cast("double") / F.sum(F.col("revenue").cast("double")).over(Window.partitionBy()),
     )
 
 
@@ -99,8 +98,8 @@ def pareto_points(spark: SparkSession, source_dir: str) -> DataFrame:
         "r",
         F.row_number().over(order).alias("k"),
         F.sum("r").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cum"),
-        F.sum("r").over(ALL_ROWS).alias("total"),
-        F.count(F.lit(1)).over(ALL_ROWS).alias("n"),
+        F.sum("r").over(Window.partitionBy()).alias("total"),
+        F.count(F.lit(1)).over(Window.partitionBy()).alias("n"),
     )
     return ranked.agg(
         F.max("n").cast("bigint").alias("products"),
@@ -144,9 +143,9 @@ def customer_type_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     return per.select(
         "customer_type",
         "customers",
-        (F.col("customers") / F.sum("customers").over(ALL_ROWS)).alias("pct_customers"),
+        (F.col("customers") / F.sum("customers").over(Window.partitionBy())).alias("pct_customers"),
         "revenue",
-        (F.col("revenue").cast("double") / F.sum(F.col("revenue").cast("double")).over(ALL_ROWS)).alias("pct_revenue"),
+        (F.col("revenue").cast("double") / F.sum(F.col("revenue").cast("double")).over(Window.partitionBy())).alias("pct_revenue"),
         F.when(F.col("customer_type") == "Repeat", F.col("median_gap_days")).alias("median_gap_days"),
     )
 
