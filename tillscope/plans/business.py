@@ -9,12 +9,16 @@ never a global sort.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillscope.operators.ranking import exact_quantile_values
 from tillscope.plans.reporting import (
     MONEY,
     identified_customers,
+    order_summary_table,
     valid_sales_table,
 )
 from tillscope.plans.star import fact_sales_table
@@ -139,3 +143,43 @@ def year_product_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.sum("sales_amount").cast(MONEY).alias("revenue"), F.sum("quantity").alias("units"))
     )
 
+
+
+def order_gap_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Summary of the days between consecutive orders of identified customers.
+
+    Orders are first reduced to (customer, order date, orders that day): k
+    orders on one day give k - 1 gaps of zero, and the gap to the next order
+    date is taken with a window over distinct dates only. A customer's window
+    is therefore bounded by the calendar span, even for an account that holds
+    a large share of all orders. Quantiles are exact (linear interpolation)
+    over (gap, count) pairs.
+    """
+    ws = Workspace(spark, source_dir)
+    days = (
+        order_summary_table(ws)
+        .where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "order_date")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    following = F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    with_next = days.select("orders", F.datediff(following, F.col("order_date")).alias("to_next"))
+    same_day = with_next.where(F.col("orders") > 1).select(F.lit(0).alias("gap"), (F.col("orders") - 1).alias("n"))
+    next_day = with_next.where(F.col("to_next").isNotNull()).select(F.col("to_next").alias("gap"), F.lit(1).cast("bigint").alias("n"))
+    gaps = same_day.unionByName(next_day).groupBy("gap").agg(F.sum("n").alias("n"))
+    g, n = F.col("gap").cast("double"), F.col("n").cast("double")
+    s = gaps.agg(
+        F.sum("n").alias("gaps"),
+        F.sum(n * g).alias("sum1"),
+        F.sum(n * g * g).alias("sum2"),
+        F.min(g).alias("min_value"),
+        F.max(g).alias("max_value"),
+    ).first()
+    p25, p50, p75 = exact_quantile_values(gaps, "gap", [0.25, 0.5, 0.75], weight="n")
+    count = int(s.gaps or 0)
+    mean = s.sum1 / count if count else None
+    std = math.sqrt(max(s.sum2 - count * mean * mean, 0.0) / (count - 1)) if count > 1 else None
+    return spark.createDataFrame(
+        [(count, mean, std, s.min_value, p25, p50, p75, s.max_value)],
+        "gaps bigint, mean double, std double, min_value double, p25 double, p50 double, p75 double, max_value double",
+    )
