@@ -21,7 +21,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.session import checkpoint_root
+from tillscope.session import checkpoint_root, prepare_local
 from tillscope.sources.extracts import SourcePaths
 
 _BUILT: dict[tuple[str, str], set[str]] = {}
@@ -32,6 +32,7 @@ class Workspace:
     """Where one application keeps the layers it derives from one source folder."""
 
     def __init__(self, spark: SparkSession, source_dir: str, out_dir: str | None = None):
+        prepare_local(spark)
         self.spark = spark
         self.source_dir = source_dir
         self.paths = SourcePaths.in_folder(source_dir)

@@ -8,8 +8,14 @@ cluster's `spark.checkpoint.dir`, never a machine-local default.
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
+
 from pyspark.sql import SparkSession
 
+_SHIPPED: set[str] = set()
+
 
 def local_session(cores: int = 8, app_name: str = "tillscope", memory: str = "8g") -> SparkSession:
     """A local-mode session tuned for small inputs: no UI, AQE on, few shuffle partitions."""
@@ -49,3 +55,27 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
             "No checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach"
         )
     return root.rstrip("/") if root else None
+
+
+def prepare_local(spark: SparkSession) -> None:
+    """Defaults for a single-machine (local master) session; no-op on a cluster.
+
+    A local session with no checkpoint folder gets a fresh scratch folder, and
+    the package is handed to the Python workers (a cluster passes it with
+    --py-files instead), so pandas UDFs import it from any working folder.
+    """
+    if not spark.sparkContext.master.startswith("local"):
+        return
+    ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="tillscope-ckpt-"))
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(
+        os.path.join(tempfile.mkdtemp(prefix="tillscope-pkg-"), "tillscope"),
+        "zip",
+        root_dir=os.path.dirname(package),
+        base_dir=os.path.basename(package),
+    )
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
