@@ -180,7 +180,10 @@ def exact_quantile_values(
 
 
 def dense_keys(df: DataFrame, order: Sequence[str | Column], name: str, start: int = 1) -> DataFrame:
-    """Consecutive keys start, start+1, ... following a total `order` of distinct rows."""
+    """Consecutive keys start, start+1, ... following a total `order` of distinct rows.
+
+    As for `running_totals`, the first order expression must be numeric or a date.
+    """
     keyed = running_totals(df, order, before="_rank0", through="_rank1")
     return keyed.withColumn(name, (F.col("_rank0") + F.lit(start))).drop("_rank0", "_rank1")
 

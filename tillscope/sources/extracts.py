@@ -133,3 +133,18 @@ def combine_extracts(archive: DataFrame, current: DataFrame) -> DataFrame:
     archive_only = archive.where(~in_window | F.col("invoice_date").isNull())
     shared_days = archive.where(in_window).exceptAll(current.where(in_window))
     return archive_only.unionByName(shared_days).unionByName(current)
+
+
+# The combined raw lines in plain SQL (DuckDB / ANSI set operations): rows of
+# the archive not matched one-for-one by the current extract, plus the whole
+# current extract, which gives max(a, c) copies of each row value.
+COMBINED_LINES_SQL = """
+SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+FROM invoice_lines_archive
+EXCEPT ALL
+SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+FROM invoice_lines
+UNION ALL
+SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+FROM invoice_lines
+"""
