@@ -1,0 +1,6 @@
+"""Streaming entry points.
+
+The jobs are batch: data arrives as whole extracts, and every result is a
+recomputation over the combined lines. Incremental loading is handled by the
+multiset combine of a new extract with the archive (`sources.extracts`).
+"""
