@@ -368,9 +368,12 @@ def validation_report(ws: Workspace) -> DataFrame:
 
 
 def run_cleaning(ws: Workspace) -> DataFrame:
-    """The whole job: writes clean lines, lookups, step log, validations and the fact subset."""
+    """The whole job: writes clean lines, lookups, step log, validations and the fact subset.
+
+    Starts from the combined raw lines of this application (built once from the
+    immutable extracts) and rebuilds every later layer.
+    """
     ws.forget(
-        "raw_lines",
         "screened_lines",
         "lookup_code_description",
         "lookup_customer_country",
