@@ -32,7 +32,7 @@ def join_lookup(
 
 
 def collect_small(df: DataFrame, row_limit: int = 100_000) -> list:
-    """Rows of a table that is small by contract (rule lists, code lists)."""
+    """Rows of a table that is small by design (rule lists, code lists)."""
     rows = df.limit(row_limit + 1).collect()
     if len(rows) > row_limit:
         raise ValueError(f"expected at most {row_limit} rows, the table holds more")
