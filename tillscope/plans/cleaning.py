@@ -25,6 +25,7 @@ from tillscope.operators.modes import resolve_mode
 from tillscope.operators.ranking import exact_quantile_values
 from tillscope.plans.workspace import Workspace
 from tillscope.sources.extracts import (
+    COMBINED_LINES_SQL,
     LINE_COLUMNS,
     TEXT_COLUMNS,
     combine_extracts,
@@ -430,3 +431,38 @@ def junk_rule_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cleaning_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     return validation_report(Workspace(spark, source_dir))
+
+
+# Steps 1-7 in SQL over the raw extracts and the rule table: repeats folded to
+# their smallest spelling, then null, short and junk descriptions dropped, then
+# text tidied. Used to check `clean_text_lines`.
+CLEAN_TEXT_LINES_SQL = f"""
+WITH lines AS ({COMBINED_LINES_SQL}),
+picked AS (
+  SELECT min({{'invoice': invoice, 'stock_code': stock_code, 'description': description,
+              'country': country}}) AS p,
+         quantity, invoice_date, price, customer_id
+  FROM lines
+  GROUP BY upper(rtrim(invoice)), upper(rtrim(stock_code)), upper(rtrim(description)), quantity,
+           invoice_date, price, customer_id, upper(rtrim(country))
+),
+deduped AS (
+  SELECT p.invoice AS invoice, p.stock_code AS stock_code, p.description AS description,
+         quantity, invoice_date, price, customer_id, p.country AS country
+  FROM picked
+),
+short AS (SELECT upper(rtrim(value)) AS v FROM description_rules WHERE rule_kind = 'short'),
+upper_exact AS (SELECT upper(value) AS v FROM description_rules WHERE rule_kind = 'upper_exact'),
+lower_pattern AS (SELECT lower(value) AS v FROM description_rules WHERE rule_kind = 'lower_pattern'),
+lower_exact AS (SELECT upper(value) AS v FROM description_rules WHERE rule_kind = 'lower_exact')
+SELECT invoice, trim(stock_code) AS stock_code, upper(trim(description)) AS description,
+       quantity, invoice_date, price, customer_id, country
+FROM deduped d
+WHERE description IS NOT NULL
+  AND upper(rtrim(description)) NOT IN (SELECT v FROM short)
+  AND NOT (description = upper(description)
+           AND upper(trim(description)) IN (SELECT v FROM upper_exact))
+  AND NOT (description <> upper(description)
+           AND (EXISTS (SELECT 1 FROM lower_pattern lp WHERE contains(lower(d.description), lp.v))
+                OR upper(description) IN (SELECT v FROM lower_exact)))
+"""
