@@ -466,3 +466,47 @@ WHERE description IS NOT NULL
            AND (EXISTS (SELECT 1 FROM lower_pattern lp WHERE contains(lower(d.description), lp.v))
                 OR upper(description) IN (SELECT v FROM lower_exact)))
 """
+
+# Steps 8-12 in SQL on top of steps 1-7: modes per code and per customer, price
+# rounded half away from zero on its shortest decimal form, earliest time per
+# invoice, then repeats folded again. Used to check `resolve_line_conflicts`.
+RESOLVE_LINE_CONFLICTS_SQL = f"""
+WITH tc AS ({CLEAN_TEXT_LINES_SQL}),
+code_desc AS (
+  SELECT k, description AS canonical_description FROM (
+    SELECT k, description, row_number() OVER (PARTITION BY k ORDER BY n DESC, description) AS rn
+    FROM (SELECT upper(rtrim(stock_code)) AS k, description, count(*) AS n
+          FROM tc WHERE stock_code IS NOT NULL AND description IS NOT NULL GROUP BY 1, 2)
+  ) WHERE rn = 1
+),
+customer_country AS (
+  SELECT customer_id, country AS resolved_country FROM (
+    SELECT customer_id, country, row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, country) AS rn
+    FROM (SELECT customer_id, country, count(*) AS n
+          FROM tc WHERE customer_id IS NOT NULL AND country IS NOT NULL GROUP BY 1, 2)
+  ) WHERE rn = 1
+),
+resolved AS (
+  SELECT tc.invoice, tc.stock_code,
+         coalesce(cd.canonical_description, tc.description) AS description,
+         tc.quantity,
+         min(tc.invoice_date) OVER (PARTITION BY tc.invoice) AS invoice_date,
+         CAST(round(CAST(CAST(tc.price AS VARCHAR) AS DECIMAL(38, 12)), 3) AS DOUBLE) AS price,
+         tc.customer_id,
+         coalesce(cc.resolved_country, tc.country) AS country
+  FROM tc
+  LEFT JOIN code_desc cd ON upper(rtrim(tc.stock_code)) = cd.k
+  LEFT JOIN customer_country cc ON tc.customer_id = cc.customer_id
+),
+picked AS (
+  SELECT min({{'invoice': invoice, 'stock_code': stock_code, 'description': description,
+              'country': country}}) AS p,
+         quantity, invoice_date, price, customer_id
+  FROM resolved
+  GROUP BY upper(rtrim(invoice)), upper(rtrim(stock_code)), upper(rtrim(description)), quantity,
+           invoice_date, price, customer_id, upper(rtrim(country))
+)
+SELECT p.invoice AS invoice, p.stock_code AS stock_code, p.description AS description,
+       quantity, invoice_date, price, customer_id, p.country AS country
+FROM picked
+"""
