@@ -510,3 +510,56 @@ SELECT p.invoice AS invoice, p.stock_code AS stock_code, p.description AS descri
        quantity, invoice_date, price, customer_id, p.country AS country
 FROM picked
 """
+
+# Steps 13-20 in SQL on top of steps 1-12: per-line flags, customer segment
+# from the 95th percentile of mean sale quantity, and censoring. Used to check
+# `flag_clean_lines`.
+FLAG_CLEAN_LINES_SQL = f"""
+WITH r AS ({RESOLVE_LINE_CONFLICTS_SQL}),
+typed AS (
+  SELECT r.*,
+         CASE WHEN upper(substr(invoice, 1, 1)) = 'C' THEN 'Cancellation'
+              WHEN quantity <= 0 AND price = 0 THEN 'Stock Adjustment'
+              WHEN quantity <= 0 THEN 'Return'
+              ELSE 'Sale' END AS transaction_type
+  FROM r
+),
+latest AS (SELECT max(invoice_date) AS t FROM r),
+cust AS (
+  SELECT customer_id,
+         avg(quantity) FILTER (WHERE transaction_type = 'Sale') AS avg_q,
+         min(invoice_date) FILTER (WHERE transaction_type = 'Sale') AS first_sale
+  FROM typed WHERE customer_id IS NOT NULL GROUP BY customer_id
+),
+cutoff AS (SELECT quantile_cont(avg_q, {WHOLESALE_PERCENTILE}) AS c FROM cust),
+segments AS (
+  SELECT customer_id,
+         CASE WHEN avg_q IS NULL THEN 'N/A' WHEN avg_q >= cutoff.c THEN 'Wholesale' ELSE 'Retail' END AS segment,
+         CASE WHEN first_sale IS NULL THEN NULL
+              ELSE CAST(first_sale > latest.t - INTERVAL {CENSOR_DAYS} DAY AS INT) END AS censored
+  FROM cust, cutoff, latest
+)
+SELECT l.invoice, l.stock_code, l.description, l.quantity, l.invoice_date, l.price, l.customer_id, l.country,
+       CAST(upper(l.stock_code) IN (SELECT upper(code) FROM non_product_codes) AS INT) AS is_non_product_code,
+       CASE WHEN l.customer_id IS NULL THEN 'Guest/Unregistered' ELSE 'Registered' END AS customer_type,
+       CASE WHEN l.price <= 0 THEN 'Zero/Adjustment' ELSE 'Normal' END AS price_flag,
+       CASE WHEN abs(l.quantity) > {BULK_QUANTITY} THEN 'Wholesale/Bulk' ELSE 'Normal transaction' END
+         AS outliers_in_qnt,
+       CASE WHEN CAST(latest.t AS DATE) < last_day(CAST(latest.t AS DATE))
+                 AND date_trunc('month', l.invoice_date) = date_trunc('month', latest.t)
+            THEN 'Partial month' ELSE 'Regular month' END AS is_partial_month,
+       l.transaction_type,
+       CASE WHEN l.customer_id IS NULL THEN 'N/A' ELSE coalesce(s.segment, 'N/A') END AS customer_segment,
+       CASE WHEN l.customer_id IS NULL THEN NULL ELSE s.censored END AS is_censored
+FROM typed l
+CROSS JOIN latest
+LEFT JOIN segments s ON l.customer_id = s.customer_id
+"""
+
+# The whole cleaning job and its fact subset (step 21) in SQL.
+CLEAN_INVOICE_LINES_SQL = FLAG_CLEAN_LINES_SQL
+
+FACT_LINES_SQL = f"""
+SELECT * FROM ({FLAG_CLEAN_LINES_SQL})
+WHERE transaction_type = 'Sale' AND is_non_product_code = 0 AND description IS NOT NULL AND price > 0
+"""
