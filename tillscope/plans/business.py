@@ -23,6 +23,7 @@ from tillscope.plans.reporting import (
 )
 from tillscope.plans.star import fact_sales_table
 from tillscope.plans.workspace import Workspace
+from tillscope.plans.cleaning import CLEAN_INVOICE_LINES_SQL, FACT_LINES_SQL
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_name: str = "rank_no") -> DataFrame:
@@ -183,3 +184,39 @@ def order_gap_stats(spark: SparkSession, source_dir: str) -> DataFrame:
         [(count, mean, std, s.min_value, p25, p50, p75, s.max_value)],
         "gaps bigint, mean double, std double, min_value double, p25 double, p50 double, p75 double, max_value double",
     )
+
+
+# ------------------------------------------------------------ the same in SQL
+# Product sales of the fact subset with their amounts, over the raw tables.
+
+_AMOUNT = "CAST(CAST(quantity AS DECIMAL(20, 0)) * CAST(price AS DECIMAL(18, 4)) AS DECIMAL(18, 4))"
+VALID_LINES_SQL = f"SELECT *, {_AMOUNT} AS sales_amount FROM ({FACT_LINES_SQL})"
+
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, description) AS INT) AS rank_no, description, revenue
+FROM (SELECT description, sum(sales_amount) AS revenue
+      FROM ({VALID_LINES_SQL}) WHERE customer_id IS NOT NULL GROUP BY description)
+ORDER BY revenue DESC, description
+LIMIT 10
+"""
+
+TOP_PRODUCTS_BY_QUANTITY_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY units DESC, description) AS INT) AS rank_no, description, units
+FROM (SELECT description, sum(quantity) AS units
+      FROM ({VALID_LINES_SQL}) WHERE customer_id IS NOT NULL GROUP BY description)
+ORDER BY units DESC, description
+LIMIT 10
+"""
+
+YEAR_PRODUCT_REVENUE_SQL = f"""
+SELECT CAST(year(invoice_date) AS INT) AS year, description, sum(sales_amount) AS revenue, sum(quantity) AS units
+FROM ({VALID_LINES_SQL})
+GROUP BY 1, 2
+"""
+
+GROSS_NET_REVENUE_SQL = f"""
+WITH clean AS (SELECT *, {_AMOUNT} AS sales_amount FROM ({CLEAN_INVOICE_LINES_SQL}))
+SELECT (SELECT sum(sales_amount) FROM clean WHERE transaction_type = 'Sale') AS gross_sale_revenue,
+       (SELECT sum(sales_amount) FROM ({VALID_LINES_SQL})) AS net_revenue,
+       (SELECT sum(sales_amount) FROM clean WHERE transaction_type <> 'Sale') AS non_sale_value
+"""
