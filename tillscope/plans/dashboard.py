@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.dates import is_partial_last_month, year_month
 from tillscope.operators.ranking import exact_quantiles, running_totals
-from tillscope.plans.business import customer_countries, top_k
+from tillscope.plans.business import VALID_LINES_SQL, customer_countries, top_k
 from tillscope.plans.reporting import MONEY, identified_customers, valid_sales_table
 from tillscope.plans.star import UNKNOWN_KEY, dim_product_table
 from tillscope.plans.workspace import Workspace
@@ -230,3 +230,36 @@ def top_decile_customer_share(spark: SparkSession, source_dir: str) -> DataFrame
     return top_share(identified_customers(ws), "total_revenue", "customer_key").select(
         "customers", "top_customers", "top_share"
     )
+
+
+# ------------------------------------------------------------ the same in SQL
+
+KPI_SUMMARY_SQL = f"""
+WITH v AS ({VALID_LINES_SQL})
+SELECT CAST(year(invoice_date) AS INT) AS year, sum(sales_amount) AS revenue,
+       count(DISTINCT invoice) AS orders, count(DISTINCT customer_id) AS customers,
+       sum(quantity) AS units,
+       CASE WHEN count(DISTINCT invoice) > 0
+            THEN CAST(sum(sales_amount) AS DOUBLE) / count(DISTINCT invoice) END AS aov
+FROM v
+GROUP BY ROLLUP (CAST(year(invoice_date) AS INT))
+"""
+
+GUEST_SHARE_SQL = f"""
+WITH v AS ({VALID_LINES_SQL})
+SELECT sum(CASE WHEN customer_id IS NULL THEN CAST(sales_amount AS DOUBLE) ELSE 0.0 END)
+         / sum(CAST(sales_amount AS DOUBLE)) AS guest_revenue_share,
+       CAST(count(*) FILTER (WHERE customer_id IS NULL) AS DOUBLE) / count(*) AS guest_line_share,
+       count(DISTINCT CASE WHEN customer_id IS NULL THEN invoice END) AS guest_orders
+FROM v
+"""
+
+MONTHLY_REVENUE_SQL = f"""
+WITH v AS ({VALID_LINES_SQL}),
+latest AS (SELECT max(CAST(invoice_date AS DATE)) AS d FROM v),
+per AS (SELECT strftime(invoice_date, '%Y-%m') AS year_month, sum(sales_amount) AS revenue FROM v GROUP BY 1)
+SELECT year_month, revenue, avg(CAST(revenue AS DOUBLE)) OVER () AS avg_month_revenue,
+       CAST(year_month = strftime(latest.d, '%Y-%m') AND latest.d < last_day(latest.d) AS INT)
+         AS is_partial_month
+FROM per, latest
+"""
