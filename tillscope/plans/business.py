@@ -220,3 +220,51 @@ SELECT (SELECT sum(sales_amount) FROM clean WHERE transaction_type = 'Sale') AS
        (SELECT sum(sales_amount) FROM ({VALID_LINES_SQL})) AS net_revenue,
        (SELECT sum(sales_amount) FROM clean WHERE transaction_type <> 'Sale') AS non_sale_value
 """
+
+# Orders (one per invoice, owned by its largest customer id) and identified
+# customers with their first and second order, over the raw tables.
+ORDERS_SQL = f"""
+SELECT invoice, max(customer_id) AS customer_id, min(CAST(invoice_date AS DATE)) AS order_date,
+       sum(sales_amount) AS order_revenue
+FROM ({VALID_LINES_SQL})
+GROUP BY invoice
+"""
+
+IDENTIFIED_CUSTOMERS_SQL = f"""
+SELECT customer_id, count(*) AS order_count, sum(order_revenue) AS total_revenue,
+       min(order_date) AS first_order_date,
+       max(CASE WHEN rn = 2 THEN order_date END) AS second_order_date,
+       CAST(count(*) >= 2 AS INT) AS is_repeat_customer
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_date, invoice) AS rn
+      FROM ({ORDERS_SQL}) WHERE customer_id IS NOT NULL)
+GROUP BY customer_id
+"""
+
+REPEAT_REVENUE_SHARE_SQL = f"""
+WITH per AS (
+  SELECT CASE WHEN is_repeat_customer = 1 THEN 'Repeat Customer' ELSE 'One-Time Customer' END AS customer_category,
+         sum(total_revenue) AS revenue
+  FROM ({IDENTIFIED_CUSTOMERS_SQL}) GROUP BY 1
+)
+SELECT customer_category, revenue,
+       CAST(revenue AS DOUBLE) * 100 / sum(CAST(revenue AS DOUBLE)) OVER () AS pct_of_total
+FROM per
+"""
+
+AVG_DAYS_TO_SECOND_ORDER_SQL = f"""
+WITH r AS (
+  SELECT date_diff('day', first_order_date, second_order_date) AS days
+  FROM ({IDENTIFIED_CUSTOMERS_SQL}) WHERE is_repeat_customer = 1
+)
+SELECT avg(days) AS avg_days, CAST(trunc(sum(days) / count(days)) AS BIGINT) AS avg_days_whole,
+       count(*) AS repeat_customers
+FROM r
+"""
+
+SECOND_ORDER_SPEED_BUCKETS_SQL = f"""
+SELECT CASE WHEN days <= 30 THEN 'Fast' WHEN days <= 90 THEN 'Medium' ELSE 'Slow' END AS speed,
+       count(DISTINCT customer_id) AS repeat_customers
+FROM (SELECT customer_id, date_diff('day', first_order_date, second_order_date) AS days
+      FROM ({IDENTIFIED_CUSTOMERS_SQL}) WHERE is_repeat_customer = 1)
+GROUP BY 1
+"""
