@@ -263,3 +263,18 @@ SELECT year_month, revenue, avg(CAST(revenue AS DOUBLE)) OVER () AS avg_month_re
          AS is_partial_month
 FROM per, latest
 """
+
+SEASONAL_SHARE_YOY_SQL = f"""
+WITH per AS (
+  SELECT CAST(year(invoice_date) AS INT) AS year,
+         coalesce(sum(sales_amount) FILTER (WHERE month(invoice_date) <= 11), 0) AS jan_nov_revenue,
+         sum(sales_amount) FILTER (WHERE month(invoice_date) IN (10, 11)) AS oct_nov
+  FROM ({VALID_LINES_SQL}) GROUP BY 1
+)
+SELECT p.year, p.jan_nov_revenue,
+       CASE WHEN p.jan_nov_revenue <> 0
+            THEN coalesce(CAST(p.oct_nov AS DOUBLE), 0.0) / CAST(p.jan_nov_revenue AS DOUBLE) END AS oct_nov_share,
+       CASE WHEN q.jan_nov_revenue <> 0
+            THEN CAST(p.jan_nov_revenue AS DOUBLE) / CAST(q.jan_nov_revenue AS DOUBLE) - 1 END AS yoy_growth
+FROM per p LEFT JOIN per q ON q.year = p.year - 1
+"""
