@@ -278,3 +278,19 @@ SELECT p.year, p.jan_nov_revenue,
             THEN CAST(p.jan_nov_revenue AS DOUBLE) / CAST(q.jan_nov_revenue AS DOUBLE) - 1 END AS yoy_growth
 FROM per p LEFT JOIN per q ON q.year = p.year - 1
 """
+
+TOP_COUNTRIES_SQL = f"""
+WITH per AS (
+  SELECT coalesce(country, 'Unknown') AS country_name, sum(sales_amount) AS revenue
+  FROM ({VALID_LINES_SQL}) GROUP BY 1
+),
+shares AS (
+  SELECT *, CAST(revenue AS DOUBLE) / sum(CAST(revenue AS DOUBLE)) OVER () AS share FROM per
+)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, country_name) AS INT) AS rank_no,
+       country_name, revenue, share,
+       (SELECT count(*) FROM shares WHERE share < 0.01) AS countries_below_1pct
+FROM shares
+ORDER BY revenue DESC, country_name
+LIMIT 10
+"""
