@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.dates import is_partial_last_month, year_month
 from tillscope.operators.ranking import exact_quantiles, running_totals
-from tillscope.plans.business import VALID_LINES_SQL, customer_countries, top_k
+from tillscope.plans.business import IDENTIFIED_CUSTOMERS_SQL, VALID_LINES_SQL, customer_countries, top_k
 from tillscope.plans.reporting import MONEY, identified_customers, valid_sales_table
 from tillscope.plans.star import UNKNOWN_KEY, dim_product_table
 from tillscope.plans.workspace import Workspace
@@ -294,3 +294,22 @@ FROM shares
 ORDER BY revenue DESC, country_name
 LIMIT 10
 """
+
+CUSTOMER_TYPE_SHARES_SQL = f"""
+WITH c AS (
+  SELECT CASE WHEN is_repeat_customer = 1 THEN 'Repeat' ELSE 'One-Time' END AS customer_type,
+         total_revenue, date_diff('day', first_order_date, second_order_date) AS gap
+  FROM ({IDENTIFIED_CUSTOMERS_SQL})
+),
+per AS (
+  SELECT customer_type, count(*) AS customers, sum(total_revenue) AS revenue,
+         quantile_cont(gap, 0.5) AS median_gap_days
+  FROM c GROUP BY 1
+)
+SELECT customer_type, customers,
+       CAST(customers AS DOUBLE) / sum(customers) OVER () AS pct_customers,
+       revenue,
+       CAST(revenue AS DOUBLE) / sum(CAST(revenue AS DOUBLE)) OVER () AS pct_revenue,
+       CAST(median_gap_days AS DOUBLE) AS median_gap_days
+FROM per
+"""
