@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillscope.session import checkpoint_root, prepare_local
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write `df` once to a new folder all executors share, and read it back.
 
     Cuts the lineage: a lost executor rereads the table instead of repeating the
@@ -19,7 +19,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     prepare_local(spark)
     path = f"{checkpoint_root(spark)}/tillscope-llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
