@@ -9,6 +9,7 @@ cluster's `spark.checkpoint.dir`, never a machine-local default.
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import tempfile
 
@@ -64,7 +65,7 @@ def prepare_local(spark: SparkSession) -> None:
     the package is handed to the Python workers (a cluster passes it with
     --py-files instead), so pandas UDFs import it from any working folder.
     """
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
         return
     ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="tillscope-ckpt-"))
     app = spark.sparkContext.applicationId
