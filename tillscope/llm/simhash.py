@@ -2,7 +2,7 @@
 
 A fingerprint has a bit set when over half of the text's shingle hashes have it.
 To find fingerprints at a small Hamming distance, each is mapped to the numbers
-of set bits in its sixteen 4-bit segments. The Manhattan distance of two such
+of set bits in its 22 segments of three bits (the last has one). The Manhattan distance of two such
 vectors never exceeds the Hamming distance, so a grid join of the vectors finds
 every pair: two points at distance 2r or less lie in the r-balls of a common
 cell. Fingerprints without a neighbour there are done. For the others the exact
@@ -23,13 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.components import components
-from tillscope.llm.tables import stored, utf8
+from tillscope.llm.tables import spare_name, stored, utf8
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 _SEED = 42
-_SEGMENTS, _SEGMENT_BITS = 16, 4
-_BASE = 7  # counts 0 to 4 and one step beyond on either side
+_SEGMENTS, _SEGMENT_BITS = 22, 3
+_BASE = 6  # counts 0 to 3 and one step beyond on either side
 _CHUNK = 1 << 18  # shingle hashes unpacked to bits at a time
 
 
@@ -51,15 +51,15 @@ def fingerprint(text: bytes, width: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fp (the fingerprint as a signed long) of every document."""
+def _with_fingerprint(docs: DataFrame, text_col: str, width: int, name: str) -> DataFrame:
+    """Add the fingerprint as a signed long."""
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
         found = np.fromiter((fingerprint(t.as_py(), width) for t in texts), "<u8", len(texts))
         return pa.array(found.view("<i8"))
 
-    return docs.select(F.col(id_col).alias("doc_id"), simhash(utf8(text_col)).alias("fp"))
+    return docs.withColumn(name, simhash(utf8(text_col)))
 
 
 def _ball(centre: Column, steps: list[int], radius: int, move) -> Column:
@@ -99,6 +99,19 @@ def links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return groups.select("a", F.explode("members").alias("b")).where("a <> b").distinct()
 
 
+def _marked(docs: DataFrame, id_col: str, text_col: str, width: int, max_bits: int) -> DataFrame:
+    """doc_id, fp, component_id and component_fp (the smallest fingerprint that its smallest id has) of every row."""
+    named = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    marked = stored(_with_fingerprint(named, "text", width, "fp").drop("text"), "fingerprints")
+    fps = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
+    found = components(links(fps, max_bits))
+    ids = fps.join(found.withColumnRenamed("node", "fp"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    # min over structs would take a null id first
+    least = ids.groupBy("component").agg(F.min_by(F.struct("id", "fp"), F.when(F.col("id").isNotNull(), F.struct("id", "fp"))).alias("least"))
+    labelled = ids.join(least, "component").select("fp", F.col("least.id").alias("component_id"), F.col("least.fp").alias("component_fp"))
+    return marked.join(stored(labelled, "fingerprint-components"), "fp")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -108,13 +121,7 @@ def near_duplicates(
     `max_bits` bits or fewer. Null and wordless texts have fingerprint zero and are
     linked like any other. Repeated rows come out as often as they came in.
     """
-    marked = stored(fingerprints(docs, id_col, text_col, width), "fingerprints")
-    fps = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
-    found = components(links(fps, max_bits))
-    ids = fps.join(found.withColumnRenamed("node", "fp"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    least = ids.groupBy("component").agg(F.min("id").alias("component_id"))
-    labelled = stored(ids.join(least, "component").select("fp", "component_id"), "fingerprint-components")
-    return marked.join(labelled, "fp").select(
+    return _marked(docs, id_col, text_col, width, max_bits).select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )
 
@@ -122,7 +129,17 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
-    """The documents, whole rows, with one document (the smallest id) of each group of near duplicates."""
-    marked = near_duplicates(docs, id_col, text_col, width, max_bits)
-    others = stored(marked.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col)).distinct(), "near-duplicates")
-    return docs.join(others, id_col, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The documents, whole rows, with one document (the smallest id) of each group of near duplicates.
+
+    Rows without an id stay.
+    """
+    marked = _marked(docs, id_col, text_col, width, max_bits)
+    fp, key = spare_name(docs, "_fp"), spare_name(docs, "_key")
+    others = marked.where("doc_id <> component_id OR fp <> component_fp").select(
+        F.col("doc_id").alias(key), F.col("fp").alias(fp)
+    )
+    others = stored(others.distinct(), "near-duplicates").alias("others")
+    kept = _with_fingerprint(docs, text_col, width, fp).alias("docs").join(
+        others, (F.col(f"docs.`{id_col}`") == F.col(key)) & (F.col(f"docs.{fp}") == F.col(f"others.{fp}")), "left_anti"
+    )
+    return kept.drop(fp)
