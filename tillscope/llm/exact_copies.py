@@ -5,7 +5,8 @@ slots that were hit more than once. The bitmaps have a fixed total size, so
 every executor can hold them. Pass two tests each row: a row with a slot hit
 only once has no copy and passes straight through; only the others are shuffled
 and grouped by their hash. A full filter lets more rows be grouped, never fewer,
-so the result is exact at any size.
+so the result is exact at any size. What pass one shuffles is not rows but the
+counted slots, 8 bytes each.
 
 Texts are equal when they are identical after each run of ASCII white space is
 replaced by one space. A null text counts as empty. Among equal texts the row
@@ -58,8 +59,11 @@ def _bit(bitmap: str, slot: Column) -> Column:
 
 def mark_copies(
     rows: DataFrame, id_col: str, hash_col: str, filter_bits: int = FILTER_BITS, hashes: int = FILTER_HASHES
-) -> DataFrame:
-    """Add keep_id, group_size and kept to rows that carry the hash of their text."""
+) -> tuple[DataFrame, DataFrame]:
+    """Add keep_id, group_size and kept to rows that carry the hash of their text.
+
+    Returned apart: the rows that passed straight through, and those that were grouped.
+    """
     slots = F.explode(F.array(*[_slot(hash_col, k, filter_bits) for k in range(hashes)]))
     hit_again = rows.select(slots.alias("slot")).groupBy("slot").count().where("count > 1")
     bitmaps = stored(
@@ -90,18 +94,22 @@ def mark_copies(
     joined = repeated.join(groups, F.col(hash_col) == F.col(key)).select(
         *out, "keep_id", "group_size", F.col(id_col).eqNullSafe(F.col("keep_id")).alias("kept")
     )
-    return single.unionAll(joined)
+    return single, joined
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **filter_args) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256."""
     hashed = stored(docs.select(F.col(id_col).alias("doc_id"), text_hash(text_col).alias("text_sha256")), "text-hashes")
-    marked = mark_copies(hashed, "doc_id", "text_sha256", **filter_args)
-    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    single, grouped = mark_copies(hashed, "doc_id", "text_sha256", **filter_args)
+    return single.unionAll(grouped).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **filter_args) -> DataFrame:
-    """The documents, whole rows, without those that repeat the text of another."""
+    """The documents, whole rows, without those that repeat the text of another.
+
+    One row of each text stays, also where several share the smallest id.
+    """
     columns = [F.col(f"`{c}`") for c in docs.columns]
     hashed = docs.select(F.struct(*columns).alias("row"), F.col(id_col).alias("id"), text_hash(text_col).alias("hash"))
-    return mark_copies(hashed, "id", "hash", **filter_args).where("kept").select("row.*")
+    single, grouped = mark_copies(hashed, "id", "hash", **filter_args)
+    return single.unionAll(grouped.where("kept").dropDuplicates(["hash"])).select("row.*")

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillscope.llm import exact_copies, packing, simhash
+from tillscope.llm import exact_copies, packing, quality, secret_scan, simhash
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -23,6 +24,25 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing.packed_pieces(packing.packed_windows(_documents(spark, sf_dir), packing_tokenizer()))
 
 
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text statistics of every document, its distance from its language, and whether the rules keep it."""
+    return quality.quality(_documents(spark, sf_dir))
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number and places of the secrets in every document."""
+    count = lambda kind: F.size(F.filter("found", lambda f: f["order"] == kind)).cast("long")
+    rules = F.filter("found", lambda f: f["order"] < 3)
+    return secret_scan.secrets(_documents(spark, sf_dir)).select(
+        "doc_id",
+        count(0).alias("n_assign"),
+        count(1).alias("n_access"),
+        count(2).alias("n_hex"),
+        F.sha2(secret_scan.spans_text(rules), 256).alias("base_sha256"),
+        secret_scan.spans_text(F.col("found")).alias("spans"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint and group of near duplicates of every document."""
     return simhash.near_duplicates(_documents(spark, sf_dir))
