@@ -89,6 +89,7 @@ def links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     radius = max_bits // 2
     grid_steps = [sign * _BASE**s for s in range(_SEGMENTS) for sign in (1, -1)]
     cells = fps.select("fp", F.explode(_ball(_grid_cell(F.col("fp")), grid_steps, radius, lambda x, s: x + s)).alias("cell"))
+    cells = cells.repartition("cell")  # one shuffle serves the grouping and the join
     shared = cells.groupBy("cell").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low <> high")
     near = cells.join(shared.select("cell"), "cell", "left_semi").select("fp").distinct()
 
