@@ -41,7 +41,7 @@ class WordIds(dict):
     takes a fifth of the time.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 250_000):
         from tokenizers import Tokenizer
 
         super().__init__()
