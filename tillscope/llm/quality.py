@@ -2,8 +2,8 @@
 
 Each document gets two histograms: the classes of its characters, and how often it
 uses common words of each language. The reference of a language is the mean
-histogram of its documents, over the whole corpus. It is fitted again without the
-documents that were far from the first reference, so that junk does not shape it.
+histogram of its documents, over the whole corpus. It is fitted again on the half of them that is
+nearest to the first reference, so that junk does not shape it.
 A document is rejected when both its histograms are far, by Jensen-Shannon
 distance, from those of the nearest language. Digits are left out of the classes:
 numbers in prose say nothing about its quality. Documents under `MIN_WORDS` words
@@ -158,7 +158,11 @@ def fit_references(rows: DataFrame, lang_col: str = "lang", m: str = "measured")
         return {r["lang"]: (r["classes"], r["common"]) for r in found.collect()}  # a row for each word list at most
 
     first = means(usable)
-    return means(_with_distances(usable, first, m).where(F.col(f"{m}.distances.class_distance") <= MAX_CLASS_DISTANCE)) or first
+    distance, far = F.col(f"{m}.distances.class_distance"), F.lit(False)
+    judged_rows = _with_distances(usable, first, m)
+    for r in judged_rows.groupBy(F.col(lang_col).alias("lang")).agg(F.percentile_approx(distance, 0.5).alias("median")).collect():
+        far = far | ((F.col(lang_col) == r["lang"]) & (distance > r["median"]))
+    return means(judged_rows.where(~far))
 
 
 def judged(rows: DataFrame, references: dict[str, tuple], lang_col: str = "lang", m: str = "measured") -> DataFrame:

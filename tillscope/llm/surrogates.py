@@ -32,9 +32,10 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
     "phone": r"\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}(?!\d)",
     "card": r"(?<![\w.+-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
-    "name": rf"\b(?:{_MEN}|{_WOMEN}|{_CYRILLIC_MEN}|{_CYRILLIC_WOMEN}){_NAME}",
+    "name": rf"(?=[MHSFг])(?:{_MEN}|{_WOMEN}|{_CYRILLIC_MEN}|{_CYRILLIC_WOMEN}){_NAME}",
 }
-ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# Entities start where a word does; looking back first spares the patterns at all other places.
+ENTITY = r"(?<![\p{L}\p{N}._%+-])(?:" + "|".join(PATTERNS.values()) + ")"
 _GIVEN = {
     ("latin", "m"): "Adam Bruno Carl David Emil Felix Hugo Leon Martin Oscar Paul Simon",
     ("latin", "f"): "Alice Clara Diana Emma Helena Ida Julia Laura Maria Nina Sara Vera",
@@ -123,9 +124,10 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     found, text_hash = spare_name(docs, "_found"), spare_name(docs, "_hash")
     id_key, hash_key, by_entity = (spare_name(docs, n) for n in ("_id_key", "_hash_key", "_by_entity"))
     text, columns = F.col(f"`{text_col}`"), [F.col(f"`{c}`") for c in docs.columns]
-    marked = docs.withColumn(found, F.coalesce(F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)), F.array().cast("array<string>")))
+    holds = F.coalesce(text.rlike(ENTITY), F.lit(False))
     # Few rows hold personal data; only they are written and shuffled.
-    holding = stored(marked.where(F.size(found) > 0).withColumn(text_hash, F.xxhash64(text)), "texts-with-personal-data")
+    marked = docs.where(holds).withColumn(found, F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)))
+    holding = stored(marked.withColumn(text_hash, F.xxhash64(text)), "texts-with-personal-data")
     entities = holding.select(F.col(f"`{id_col}`").alias(id_key), F.col(text_hash).alias(hash_key), F.explode(F.array_distinct(found)).alias("entity")).distinct()
     table = surrogate_table(entities.select("entity"), key)
     maps = entities.join(table, "entity").groupBy(id_key, hash_key).agg(
@@ -135,5 +137,5 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     between = F.split(text, ENTITY, -1)
     new = F.array_join(F.flatten(F.zip_with(between, found, lambda b, e: F.array(b, F.coalesce(F.element_at(F.col(by_entity), e), F.lit(""))))), "")
     replaced = [new.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
-    untouched = marked.where(F.size(found) == 0).select(*columns, F.lit(0).alias(count_col))
+    untouched = docs.where(~holds).select(*columns, F.lit(0).alias(count_col))
     return untouched.unionAll(joined.select(*replaced, F.size(found).alias(count_col)))
