@@ -1,34 +1,19 @@
-"""Joins against lookup tables whose size is checked before broadcasting.
-
-A lookup (one row per code, per customer, ...) is broadcast only when a count
-of its rows, taken on the written table, is under a limit. Beyond it the join
-falls back to a shuffle join, where adaptive execution splits skewed keys.
-"""
+"""Joins against lookup tables, and small tables read whole."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Largest lookup (in rows) sent whole to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def join_lookup(
-    lines: DataFrame,
-    lookup: DataFrame,
-    on: str | Sequence[str] | Column,
-    how: str = "left",
-    row_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join `lines` to a keyed `lookup`, broadcasting it only when it is proven small.
+def join_lookup(lines: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Column, how: str = "left") -> DataFrame:
+    """Join `lines` to a keyed `lookup`.
 
-    Pass a `lookup` read back from a written table so the count is a metadata read.
+    Adaptive execution picks the join by the lookup's size in bytes: it broadcasts a
+    small one, and splits skewed keys otherwise.
     """
-    small = lookup.count() <= row_limit
-    return lines.join(F.broadcast(lookup) if small else lookup, on=on, how=how)
+    return lines.join(lookup, on=on, how=how)
 
 
 def collect_small(df: DataFrame, row_limit: int = 100_000) -> list:

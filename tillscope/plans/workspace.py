@@ -7,27 +7,37 @@ a shared folder and read back by every later job, which cuts long lineages
 files) and lets many reports share one cleaning run.
 
 Layers live under `<spark.checkpoint.dir>/tillscope/<application id>/<source
-digest>/`, so concurrent applications never share files, and are rebuilt in
-full (overwrite) the first time an application asks for them.
+digest>/`, so concurrent applications never share files. The digest covers the
+names, sizes and times of the source files: when an extract is replaced, its
+layers are built anew. Each build goes to a new folder, so tables that were
+returned earlier stay readable.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 import re
+import uuid
 from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillscope.session import checkpoint_root, prepare_local
 from tillscope.sources.extracts import SourcePaths
 
-_BUILT: dict[tuple[str, str], set[str]] = {}
+_BUILT: dict[tuple[str, str], dict[str, str]] = {}  # the folder of each layer
 _VALUES: dict[tuple[str, str], dict[str, Any]] = {}
 
 
+def source_state(spark: SparkSession, paths: SourcePaths) -> str:
+    """A digest of the names, sizes and modification times of all source files; contents are not read."""
+    files = spark.read.format("binaryFile").load(list(vars(paths).values())).select("path", "length", "modificationTime")
+    state = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return hashlib.sha1(repr(tuple(state)).encode()).hexdigest()[:12]
+
+
 class Workspace:
     """Where one application keeps the layers it derives from one source folder."""
 
@@ -38,21 +48,22 @@ class Workspace:
         self.paths = SourcePaths.in_folder(source_dir)
         app = re.sub(r"[^A-Za-z0-9_.-]", "_", spark.sparkContext.applicationId)
         if out_dir is None:
-            digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-            out_dir = f"{checkpoint_root(spark)}/tillscope/{app}/{digest}"
+            out_dir = f"{checkpoint_root(spark)}/tillscope/{app}/{source_state(spark, self.paths)}"
         self.root = out_dir.rstrip("/")
         self._key = (app, self.root)
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The folder of a built layer, or of other output called `name`."""
+        return _BUILT.get(self._key, {}).get(name, f"{self.root}/{name}")
 
     def table(self, name: str, build: Callable[[], DataFrame], refresh: bool = False) -> DataFrame:
         """The layer `name`, written by `build()` the first time (or when `refresh`)."""
-        done = _BUILT.setdefault(self._key, set())
+        done = _BUILT.setdefault(self._key, {})
         if refresh or name not in done:
-            build().write.mode("overwrite").parquet(self.path(name))
-            done.add(name)
-        return self.spark.read.parquet(self.path(name))
+            path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+            build().write.parquet(path)
+            done[name] = path
+        return self.spark.read.parquet(done[name])
 
     def value(self, name: str, compute: Callable[[], Any]) -> Any:
         """A small driver-side value (a date, a threshold) computed once per layer build."""
@@ -63,8 +74,8 @@ class Workspace:
 
     def forget(self, *names: str) -> None:
         """Mark layers and values stale so the next request rebuilds them."""
-        done = _BUILT.setdefault(self._key, set())
+        done = _BUILT.setdefault(self._key, {})
         values = _VALUES.setdefault(self._key, {})
         for n in names:
-            done.discard(n)
+            done.pop(n, None)
             values.pop(n, None)
