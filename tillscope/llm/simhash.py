@@ -2,19 +2,20 @@
 
 A fingerprint has a bit set when over half of the text's shingle hashes have it.
 To find fingerprints at a small Hamming distance, each is mapped to the numbers
-of set bits in its 22 segments of three bits (the last has one). The Manhattan distance of two such
-vectors never exceeds the Hamming distance, so a grid join of the vectors finds
-every pair: two points at distance 2r or less lie in the r-balls of a common
-cell. Fingerprints without a neighbour there are done. For the others the exact
-check uses the same idea on the bits themselves: fingerprints at Hamming
-distance 2r or less share a 64-bit value that is r flips or fewer from both.
-Each value has at most 65 such fingerprints for r = 1, so large groups of near
-copies yield links in proportion to their size, not to its square.
+of set bits in its 32 segments of two bits. The Manhattan distance of two such
+vectors never exceeds the Hamming distance, so it rules pairs out: with d bits
+of difference at most d of d + 4 groups of segments can differ, and two near
+fingerprints share a cell of the grid that any 4 of the groups span. Fingerprints
+alone in all their cells are done. For the others the exact check works on the
+bits themselves: fingerprints at Hamming distance 2r or less share a 64-bit value
+that is r flips or fewer from both. Each value has at most 65 such fingerprints
+for r = 1, so large groups of near copies yield links in proportion to their
+size, not to its square.
 """
 
 from __future__ import annotations
 
-from itertools import islice
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,8 @@ from tillscope.llm.tables import spare_name, stored, utf8
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 _SEED = 42
-_SEGMENTS, _SEGMENT_BITS = 22, 3
-_BASE = 6  # counts 0 to 3 and one step beyond on either side
+_SEGMENTS = 32  # of two bits each
+_SHARED_GROUPS = 4  # groups of segments that span a grid
 _CHUNK = 1 << 18  # shingle hashes unpacked to bits at a time
 
 
@@ -71,12 +72,18 @@ def _ball(centre: Column, steps: list[int], radius: int, move) -> Column:
     return found
 
 
-def _grid_cell(fp: Column) -> Column:
-    counts = [
-        F.bit_count(F.shiftrightunsigned(fp, _SEGMENT_BITS * s).bitwiseAND(F.lit((1 << _SEGMENT_BITS) - 1))).cast("long")
-        for s in range(_SEGMENTS)
-    ]
-    return sum((c * F.lit(_BASE**s) for s, c in enumerate(counts)), F.lit(0).cast("long"))
+def _signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+def _grid_cells(fp: Column, max_bits: int) -> Column:
+    """The cell of each grid: the bit counts of the segments, two bits each, with 3 (no count) where a grid leaves one out."""
+    low, high = fp, F.shiftrightunsigned(fp, 1)  # bits of each segment
+    one, two = (x.bitwiseAND(F.lit(0x5555555555555555)) for x in (low.bitwiseXOR(high), low.bitwiseAND(high)))
+    counts = one.bitwiseOR(F.shiftleft(two, 1))
+    groups = max_bits + _SHARED_GROUPS
+    group = [sum(3 << 2 * s for s in range(g, _SEGMENTS, groups)) for g in range(groups)]
+    return F.array(*[counts.bitwiseOR(F.lit(_signed(sum(out))).cast("long")) for out in combinations(group, max_bits)])
 
 
 def links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -87,9 +94,7 @@ def links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     if max_bits % 2:
         raise ValueError("max_bits must be even")
     radius = max_bits // 2
-    grid_steps = [sign * _BASE**s for s in range(_SEGMENTS) for sign in (1, -1)]
-    cells = fps.select("fp", F.explode(_ball(_grid_cell(F.col("fp")), grid_steps, radius, lambda x, s: x + s)).alias("cell"))
-    cells = cells.repartition("cell")  # one shuffle serves the grouping and the join
+    cells = fps.select("fp", F.explode(_grid_cells(F.col("fp"), max_bits)).alias("cell"))
     shared = cells.groupBy("cell").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low <> high")
     near = cells.join(shared.select("cell"), "cell", "left_semi").select("fp").distinct()
 
