@@ -4,8 +4,8 @@ The best segmentation is found in one pass over the characters. Only as many
 positions as the longest piece has characters are open at a time; whenever all
 paths to them go through one boundary, the ids before it are final and are handed
 out. So memory does not grow with the text, except while paths stay apart. Texts
-are cut where no piece can cross (before spaces), and the ids of short stretches
-are remembered.
+are cut where no piece can cross (before spaces and beside most punctuation), and
+the ids of short stretches are remembered.
 
 Decoding returns the same text. Characters without a piece, and the mark that the
 vocabulary uses for spaces, are written as bytes. Null texts count as empty and
@@ -14,7 +14,6 @@ have no ids.
 
 from __future__ import annotations
 
-import re
 from array import array
 from collections.abc import Iterator
 
@@ -25,31 +24,28 @@ from pyspark.sql import functions as F
 from tillscope.llm.pieces import SPACE, Pieces, pieces
 from tillscope.llm.tables import utf8
 
-_STRETCH = re.compile(r" *[^ ]+| +")
 _REMEMBERED = 250_000
 
 
 def viterbi(text: str, vocabulary: Pieces) -> Iterator[list[int]]:
     """Ids of the best segmentation, in runs that are final. `text` has spaces, not marks."""
-    scores, longest = vocabulary.scores, vocabulary.longest
+    known, longest = vocabulary.prefixes.get, vocabulary.longest
     best: dict[int, tuple[float, int, list[int]]] = {0: (0.0, -1, [])}  # position: score, where its last piece starts, ids
-    final = 0
-    for end in range(1, len(text) + 1):
-        found = None
-        for start in range(max(final, end - longest), end):
-            part = text[start:end]
-            known = scores.get(part.replace(" ", SPACE)) if SPACE not in part else None
-            if known:
-                total = best[start][0] + known[0]
-                if found is None or total > found[0]:
-                    found = (total, start, [known[1]])
-        if found is None:
+    final, length = 0, len(text)
+    for end in range(length + 1):
+        if end not in best:
             score, ids = vocabulary.character(text[end - 1])
-            found = (best[end - 1][0] + score, end - 1, ids)
-        best[end] = found
-        if end - final >= 2 * longest or end == len(text):
+            best[end] = (best[end - 1][0] + score, end - 1, ids)
+        so_far = best[end][0]
+        for reach in range(end + 1, length + 1):
+            piece = known(text[end:reach])
+            if piece is None:  # no piece starts like this
+                break
+            if piece and (reach not in best or so_far + piece[0] > best[reach][0]):
+                best[reach] = (so_far + piece[0], end, piece[1])
+        if end - final >= 2 * longest or end == length:
             # Follow all open paths back until they meet.
-            open_ends = {end} if end == len(text) else set(range(end - longest + 1, end + 1))
+            open_ends = {end} if end == length else set(range(end - longest + 1, end + 1))
             while len(open_ends) > 1:
                 last = max(open_ends)
                 open_ends.remove(last)
@@ -84,7 +80,7 @@ class _Encoder(dict):
             return b""
         if self.vocabulary.crossing:
             return self[" " + text]
-        return b"".join(map(self.__getitem__, _STRETCH.findall(" " + text)))
+        return b"".join(map(self.__getitem__, self.vocabulary.stretches.findall(" " + text)))
 
 
 _ENCODERS: dict[str, _Encoder] = {}
@@ -117,7 +113,8 @@ def decoded(rows: DataFrame, vocabulary_path: str, ids_col: str = "ids", name: s
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        text = pieces(vocabulary_path).text
-        return pa.array([b"".join(map(text.__getitem__, i.as_py() or []))[1:].decode() for i in ids], pa.string())
+        text = pieces(vocabulary_path).text.__getitem__
+        of_row = lambda i: i.values.to_numpy().tolist() if i.is_valid else []
+        return pa.array([b"".join(map(text, of_row(i)))[1:].decode() for i in ids], pa.string())
 
     return rows.withColumn(name, decode(ids_col))
