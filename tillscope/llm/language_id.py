@@ -84,7 +84,8 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
     )
     idf = _inverse_frequencies(named.select("text"))
     sizes = named.groupBy("lang").agg(F.count("*").alias("docs"))
-    sampled = named.join(sizes, "lang").where(F.pmod("key", F.lit(1 << 30)) < F.lit(SAMPLE << 30) / F.col("docs"))
+    # A row for each language, of which the model holds centroids anyway; texts aren't shuffled.
+    sampled = named.join(F.broadcast(sizes), "lang").where(F.pmod("key", F.lit(1 << 30)) < F.lit(SAMPLE << 30) / F.col("docs"))
 
     @F.arrow_udf("binary")
     def vectors(texts: pa.Array) -> pa.Array:
