@@ -294,3 +294,13 @@ def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def star_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     return star_checks(Workspace(spark, source_dir))
+
+
+def count_by_censoring(customers: DataFrame) -> DataFrame:
+    """Customers by segment and by whether they were observed long enough to order again."""
+    return customers.groupBy("customer_segment", "is_censored").agg(F.count("*").alias("customers"))
+
+
+def customers_by_censoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each segment are censored; the guest member counts as one."""
+    return count_by_censoring(dim_customer(spark, source_dir))
