@@ -159,6 +159,30 @@ def test_surrogates_keep_references_and_distinctness(spark):
     assert new[5].split()[-1] == new[1].split()[-1] != "10.1.2.3"
 
 
+def test_personal_data_is_found_wherever_it_starts(spark):
+    # Personal data made up for this test.
+    whole = {
+        "联系john@example.com": "john@example.com",
+        "电话+86 138 0013 8000": "+86 138 0013 8000",
+        "Tel.+49 170 1234567": "+49 170 1234567",
+        "host-10.0.0.1": "10.0.0.1",
+        "to josé.garcia@example.es": "josé.garcia@example.es",
+        "call (212) 555-0143.": "(212) 555-0143",
+        "212-555-0143": "212-555-0143",
+        "Tel.030 12345678": "030 12345678",
+        "01.23.45.67.89": "01.23.45.67.89",
+        "+1 (843) 555-7672 4": "+1 (843) 555-7672",
+        "0049 170 1234567": "0049 170 1234567",
+        "card 3782 822463 10005": "3782 822463 10005",
+        "卡号4111-1111-1111-1111": "4111-1111-1111-1111",
+        "请问Mr Smith": "Mr Smith",
+    }
+    none = ["01.02.2024 10:30", "05/2023-06/2024", "(12) 1990-1995", "1.2.3.4.5", "7b0c0123-4567-8901-2345-678901234567", "12,300 400 5000"]
+    rows = spark.createDataFrame([(t,) for t in [*whole, *none]], "text string")
+    found = {r[0]: r[1] for r in rows.select("text", F.regexp_extract_all("text", F.lit(surrogates.ENTITY), F.lit(0))).collect()}
+    assert found == {t: [e] for t, e in whole.items()} | {t: [] for t in none}
+
+
 def test_repeated_strings(docs):
     pairs = [(i, t.encode()) for i, t in _pairs(docs)]
     n = collections.Counter(t[i : i + 200] for _, t in pairs for i in range(len(t) - 199))

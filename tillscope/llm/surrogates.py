@@ -1,11 +1,12 @@
 """Personal data replaced by surrogates of the same type and format.
 
 E-mail and IP addresses, payment card and phone numbers, and names after a form of
-address are found by one pattern. Each gets a replacement derived from a secret key:
-the same entity has the same one everywhere, so references stay intact. Names keep
-their form of address and get names of the same gender and script; numbers keep
-their punctuation, cards their first digit and a valid check digit, e-mail addresses
-of one domain a common new domain.
+address are found by one pattern. Phone numbers without a country code count where they
+are written in groups; a bare run of digits could be any number. Each entity gets a
+replacement derived from a secret key: the same entity has the same one everywhere, so
+references stay intact. Names keep their form of address and get names of the same
+gender and script; numbers keep their punctuation, cards their first digit and a valid
+check digit, e-mail addresses of one domain a common new domain.
 
 Replacements are checked over the whole corpus: no two entities share one, and none
 is itself an entity of the corpus. An entity whose replacement is taken gets the next
@@ -27,15 +28,31 @@ _MEN = r"(?:Mr|Herrn?|Monsieur|Señor|Sr|Signor)"
 _WOMEN = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora)"
 _CYRILLIC_MEN, _CYRILLIC_WOMEN = "(?:господин|г-н)", "(?:госпожа|г-жа)"
 _NAME = r"\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?"
+# Latin, Greek and Cyrillic letters: in other scripts an address may follow a letter without a space.
+_L = "A-Za-z\u00c0-\u052f\u1e00-\u1eff"
+# Not after a digit, or a digit with a mark that joins numbers.
+_NUMBER_STARTS = r"(?<!\w)(?<!\d[.,/+-])"
+_IP = r"(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)"
+_GROUPS = rf"(?:(?: (?!{_IP})|[./-]?)\d{{2,4}})"
+_PHONES = [
+    r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
+    rf"(?:\+|{_NUMBER_STARTS}00(?=[1-9]\d{{0,2}}[ -]))\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}{_GROUPS}{{1,4}}(?!\d)",
+    # An area code in brackets; not a number before a range of years.
+    rf"(?<!\w)\((?:0\d{{1,4}}|[1-9]\d{{1,2}})\)(?! ?[12]\d{{3}}-[12]\d{{3}}(?!\d))(?=(?:[ ./-]?\d){{6}})[ ./-]?\d{{2,5}}{_GROUPS}{{1,3}}(?!\w)",
+    # A leading zero and nine digits or more; not a date.
+    rf"{_NUMBER_STARTS}0(?!(?:\d[./-]\d)?\d[./-](?:1[89]|20)\d\d(?!\d))(?=(?:[ ./-]?\d){{8}})[1-9]\d{{0,3}}[ ./-]\d{{2,4}}{_GROUPS}{{1,4}}(?!\w|[:-]\w)",
+    rf"{_NUMBER_STARTS}(?:1[ .-])?[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{{4}}(?!\w|[:-]\w)",
+]
+# Each pattern looks back only for what could belong to its own kind of entity.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
-    "phone": r"\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}(?!\d)",
-    "card": r"(?<![\w.+-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
-    "name": rf"(?=[MHSFг])(?:{_MEN}|{_WOMEN}|{_CYRILLIC_MEN}|{_CYRILLIC_WOMEN}){_NAME}",
+    # \G: an address may also start right where the one before it ends.
+    "email": rf"(?:\G|(?<![{_L}0-9._%+-]))[{_L}0-9._%+-]++@[{_L}0-9-]+(?:\.[{_L}0-9-]+)*\.[{_L}]{{2,}}",
+    "ip": rf"(?<!\d)(?<!\d\.){_IP}",
+    "card": rf"{_NUMBER_STARTS}(?:\d{{4}}[ -]?\d{{6}}[ -]?\d{{4,5}}|\d{{4}}(?:[ -]?\d{{4}}){{2}}[ -]?\d{{1,7}})(?!\w)",
+    "phone": "(?:" + "|".join(_PHONES) + ")",
+    "name": rf"(?=[MHSFг])(?<![{_L}])(?:{_MEN}|{_WOMEN}|{_CYRILLIC_MEN}|{_CYRILLIC_WOMEN}){_NAME}",
 }
-# Entities start where a word does; looking back first spares the patterns at all other places.
-ENTITY = r"(?<![\p{L}\p{N}._%+-])(?:" + "|".join(PATTERNS.values()) + ")"
+ENTITY = "(?:" + "|".join(PATTERNS.values()) + ")"
 _GIVEN = {
     ("latin", "m"): "Adam Bruno Carl David Emil Felix Hugo Leon Martin Oscar Paul Simon",
     ("latin", "f"): "Alice Clara Diana Emma Helena Ida Julia Laura Maria Nina Sara Vera",
@@ -106,7 +123,7 @@ def _surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     """(entity, surrogate) for the distinct entities: one to one, and no surrogate is an entity."""
-    kind = reduce(lambda rest, k: F.when(F.col("entity").rlike(f"^(?:{PATTERNS[k]})$"), k).otherwise(rest), ["card", "phone", "ip", "email"], F.lit("name"))
+    kind = reduce(lambda rest, k: F.when(F.col("entity").rlike(f"^(?:{PATTERNS[k]})$"), k).otherwise(rest), ["phone", "card", "ip", "email"], F.lit("name"))
     waiting = stored(entities.distinct().select("entity", kind.alias("kind"), F.lit(0).alias("attempt")), "entities")
     originals, done = waiting.select(F.col("entity").alias("surrogate")), None
     while not waiting.isEmpty():
