@@ -183,6 +183,28 @@ def test_personal_data_is_found_wherever_it_starts(spark):
     assert found == {t: [e] for t, e in whole.items()} | {t: [] for t in none}
 
 
+def test_surrogates_of_one_person_agree(spark):
+    # Personal data made up for this test.
+    rows = [
+        (1, "Mr John Smith came. Mr Smith's son, John Smith, and MR. SMITH; Mr. Smith or Smith. Smithson stays."),
+        (2, "+49 170 1234567, +49-170-1234567, 0170 1234567, +49 170 7654321"),
+        (3, "4111 1111 1111 1111 4111-1111-1111-1111"),
+        (4, "г-н Иванов и г-жа Иванова, к Иванову"),
+        (5, "Smith alone is a trade. A.B@mail.example a.b@mail.example"),
+    ]
+    out = surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()
+    new, n = {r["doc_id"]: r["text"] for r in out}, {r["doc_id"]: r["n_replaced"] for r in out}
+    given, surname = re.match(r"Mr (\w+) (\w+) came", new[1]).groups()
+    assert new[1] == rows[0][1].replace("Smithson", "-").replace("John", given).replace("Smith", surname).replace("SMITH", surname.upper()).replace("-", "Smithson")
+    assert n[1] == 7 and not {"John", "Smith"} & {given, surname}
+    a, b, c, d = new[2].split(", ")
+    assert re.fullmatch(r"\+49 \d{3} \d{7}", a) and b == a.replace(" ", "-") and c == a.replace("+49 ", "0") and d != a != rows[1][1][:15]
+    assert new[3][:19] == new[3][20:].replace("-", " ") != rows[2][1][:19]
+    stem = re.match(r"г-н (\w+ров) и", new[4])[1]
+    assert new[4] == f"г-н {stem} и г-жа {stem}а, к {stem}у"
+    assert new[5].startswith("Smith alone") and len(set(new[5].split()[-2:])) == 1
+
+
 def test_repeated_strings(docs):
     pairs = [(i, t.encode()) for i, t in _pairs(docs)]
     n = collections.Counter(t[i : i + 200] for _, t in pairs for i in range(len(t) - 199))
