@@ -92,6 +92,20 @@ def test_quality_counts_and_verdicts(spark, docs):
     assert not kept[99] and all(kept[i] for i in range(14, 34))
 
 
+def test_quality_of_texts_without_a_language_or_a_word_list(spark):
+    russian = "и в не на я что он с как это по но они мы она так его за был от дом река город слово время".split()
+    prose = lambda seed: " ".join(random.Random(seed).choices(russian, k=90))
+    schema = "doc_id long, text string, lang string"
+    english = [(i, _prose(i, 90), None) for i in range(6)]
+    kept = lambda rows: {r["doc_id"]: r["kept"] for r in quality.quality(spark.createDataFrame(rows, schema)).collect()}
+    assert all(kept(english).values())
+    labelled = [(i, t, "en") for i, t, _ in english]
+    assert kept([*labelled, (10, prose(1), None)])[10]
+    shouted = prose(2).upper().replace(" ", "!! #")
+    found = kept([*labelled, *[(20 + i, prose(20 + i), "ru") for i in range(8)], (30, shouted, "ru"), (31, shouted, None), (32, prose(3), None)])
+    assert [i for i, keep in found.items() if not keep] == [30, 31]
+
+
 def test_automaton_finds_a_format_that_no_rule_names(spark):
     r = random.Random(4)
     # Credentials made up for this test.
