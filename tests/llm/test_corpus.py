@@ -219,8 +219,8 @@ def test_surrogates_of_one_person_agree(spark):
     assert new[5].startswith("Smith alone") and len(set(new[5].split()[-2:])) == 1
 
 
-def test_repeated_strings(docs):
-    pairs = [(i, t.encode()) for i, t in _pairs(docs)]
+def _without_repeats(texts: list) -> list:
+    pairs = [(i, t.encode()) for i, t in texts]
     n = collections.Counter(t[i : i + 200] for _, t in pairs for i in range(len(t) - 199))
     want = []
     for i, t in pairs:
@@ -230,7 +230,32 @@ def test_repeated_strings(docs):
                 gone[j : j + 200] = True
         rest = np.frombuffer(t, np.uint8)[~gone].tobytes()
         want.append((i, len(t), int(gone.sum()), int((np.diff(gone.astype(int), prepend=0) == 1).sum()), hashlib.sha256(rest).hexdigest()))
-    assert _rows(repeated_text.without_repeats(docs).drop("kept")) == sorted(want, key=repr)
+    return sorted(want, key=repr)
+
+
+def test_repeated_strings(docs):
+    assert _rows(repeated_text.without_repeats(docs).drop("kept")) == _without_repeats(_pairs(docs))
+
+
+def test_a_notice_amid_other_texts_is_not_sorted_in_one_group(spark, monkeypatch):
+    most = 1 << 14
+
+    def bounded(text, starts):
+        if len(text) > 4 * most:
+            raise MemoryError(f"{len(text)} bytes in one group")
+        return repeated(text, starts)
+
+    monkeypatch.setattr(repeated_text, "repeated", bounded)
+    monkeypatch.setattr(repeated_text, "_GROUP_BYTES", most)
+    r = random.Random(8)
+    letters = lambda n: "".join(r.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    notice = letters(150)
+    rows = [(i, letters(250) + notice + letters(250)) for i in range(400)]
+    # Some share more than the notice: text before it, after it, or both.
+    rows += [(500 + i, letters(99) + rows[i][1][250 - i : 400 + 2 * i] + letters(99)) for i in range(20, 60, 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = _rows(repeated_text.without_repeats(docs).drop("kept"))
+    assert found == _without_repeats(rows) and any(n for _, _, n, *_ in found)
 
 
 def test_suffix_sort_on_few_letters():

@@ -8,7 +8,9 @@ bucket, so equal strings always meet. Neighbouring strings that share the place
 this hash travel as one stretch. Stretches whose hash is unique have no repeats and
 are dropped at once. Equal stretches are repeats as wholes and are reduced to one
 before they meet the others, so thousands of copies cost as much as two. What is left
-is suffix-sorted bucket by bucket (see `suffix_sort`).
+is suffix-sorted bucket by bucket (see `suffix_sort`). Where one hash has more than a
+bucket's worth of different stretches, as with a short notice amid ever other text, their
+strings are compared by hashes of their own instead, which spread over all tasks.
 
 Null texts count as empty. Repeated rows are copies of each other.
 """
@@ -78,6 +80,31 @@ def _stretch_rows(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", "text_hash", "text").mapInArrow(rows, schema)
 
 
+def _hashed_strings(rows: DataFrame) -> DataFrame:
+    """The same as `_sorted_groups`, by counting the hash of each 200-byte string."""
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, 1000) for i in range(0, len(batch), 1000)):
+                texts = [memoryview(t) for t in part.column(2).to_pylist()]
+                n = [len(t) - LENGTH + 1 for t in texts]
+                row = pa.array(np.repeat(np.arange(len(n)), n))
+                at = np.concatenate([np.arange(k) for k in n])
+                own = np.array([xxhash.xxh3_64_intdigest(t[i : i + LENGTH]) for t, k in zip(texts, n) for i in range(k)], np.uint64)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(row), part.column(1).take(row), pa.array(at), pa.array(own.view(np.int64))], names=["least", "digest", "at", "own"]
+                )
+
+    each = rows.select("least", "digest", "bytes").mapInArrow(strings, "least long, digest long, at long, own long")
+    again = stored(each.groupBy("own").count().where("count > 1").select("own"), "repeated-strings")
+    found = each.join(again, "own", "left_semi").groupBy("least", "digest").agg(F.sort_array(F.collect_list("at")).alias("at"))  # the strings of one stretch
+    at = F.col("at")
+    low = F.filter(at, lambda x, i: (i == 0) | (F.get(at, i - 1) != x - 1))
+    last = F.filter(at, lambda x, i: F.coalesce(F.get(at, i + 1) != x + 1, F.lit(True)))
+    runs = F.zip_with(low, last, lambda a, b: F.struct(a.alias("low"), (b + 1).alias("high")))
+    return found.select("least", "digest", F.explode(runs).alias("run")).select("least", "digest", "run.*")
+
+
 def _sorted_groups(rows: DataFrame) -> DataFrame:
     """least, digest and the repeated ranges of strings of each stretch, from suffix sorts of whole buckets."""
 
@@ -122,7 +149,11 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     same = F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("t.text_hash") == F.col("w.text_hash"))
     pulled = texts.alias("t").join(wanted.alias("w"), same).select(F.explode(cut).alias("c")).select("c.*")
     pulled = stored(pulled, "mixed-stretches")
-    sorted_ones = _sorted_groups(pulled)
+    sizes = pulled.groupBy("least").agg(F.sum(F.length("bytes")).alias("size"))
+    crowded = stored(sizes.where(F.col("size") > _GROUP_BYTES).select("least"), "crowded-hashes")
+    sorted_ones = _sorted_groups(pulled.join(crowded, "least", "left_anti"))
+    if not crowded.isEmpty():
+        sorted_ones = sorted_ones.unionAll(_hashed_strings(pulled.join(crowded, "least", "left_semi")))
     whole = distinct.where("copies > 1").select("least", "digest", F.lit(0).cast("long").alias("low"), F.col("strings").alias("high"))
     verdicts = stored(whole.unionAll(sorted_ones.select("least", "digest", "low", "high")), "repeated-stretches")
     return rows.join(verdicts, ["least", "digest"]).groupBy("doc_id", "text_hash").agg(
