@@ -5,7 +5,10 @@ and long hexadecimal strings. What they find serves as labelled credentials: an
 automaton is inferred for each rule from the shapes of a bounded sample of them.
 Every other candidate (a run of 12 or more credential characters with a letter and
 a digit) is scored by how likely it is in each format, and counts as a secret
-where it fits one as well as most labelled credentials do.
+where it fits one as well as most labelled credentials do. A rule with fewer than
+`LEAST_EXAMPLES` distinct credentials in the table teaches no format, so the same
+document can have fewer spans in a small table than in a large one. Formats are learned
+from the first 256 characters of each credential.
 
 Spans are (kind, start, end) in code points, end exclusive. Null texts count as empty.
 """
