@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.llm import (
+    byte_pairs,
+    centroid_clusters,
     exact_copies,
     language_id,
     lattice_score,
@@ -104,3 +106,20 @@ def subword_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = subword_vocabulary()
     coded = subwords.decoded(subwords.encoded(_documents(spark, sf_dir).select("doc_id", "text"), path), path)
     return coded.select("doc_id", "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def clustered_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cluster, distance to its centroid, and cluster statistics of every embedding."""
+    return centroid_clusters.clusters(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+
+
+def byte_pair_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number and hash of every document's byte-pair ids, and the hash of the text they decode to."""
+    path = packing_tokenizer()
+    coded = byte_pairs.decoded(byte_pairs.encoded(_documents(spark, sf_dir).select("doc_id", "text"), path), path)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
