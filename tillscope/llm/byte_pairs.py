@@ -29,11 +29,13 @@ from pyspark.sql import functions as F
 from tillscope.llm.tables import utf8
 from tillscope.llm.words import parts
 
-_REMEMBERED = 150_000  # stretches and fragments each, per Python worker
+_REMEMBERED = 200_000  # words and fragments each, per Python worker
 _LONGEST = 64  # characters of what is remembered
-# Latin letters, then maybe punctuation without an apostrophe: two words at most, with nothing to normalise but case.
-_PLAIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@[-`{-~]*)")
-_PROBES = ["the", "Through,", "\u00c9cole...", "Stra\u00dfe!", "ni\u00f1o;", "thwhingouor"]
+# How common tokenizers split text of the first 256 characters, once in lower case. It is used where a probe finds it right.
+_LATIN = re.compile("[\0-\u00ff]*")
+_LETTERS, _DIGITS, _SPACES = "a-z\u00aa\u00b5\u00ba\u00df-\u00f6\u00f8-\u00ff", "0-9\u00b2\u00b3\u00b9\u00bc-\u00be", "\t-\r \u0085\u00a0"
+_LATIN_WORDS = re.compile(f"'(?:[stmd]|re|ve|ll)|[{_LETTERS}]+|[{_DIGITS}]|[^{_SPACES}{_LETTERS}{_DIGITS}]+")
+_PROBE = " ".join(f"a{chr(c)}b'{chr(c)} {chr(c)}{chr(c)}." for c in range(256)) + " I'll've it's we're I'm d'être 'tis"
 
 
 def _byte_characters() -> dict[int, int]:
@@ -77,12 +79,12 @@ class BytePairs:
         inner = BPE(model["vocab"], [tuple(m) for m in model["merges"]]) if mark else last
         self._last = _Remembered(lambda f: _packed([t.id for t in last.tokenize(f)]))
         self._inner = _Remembered(lambda f: _packed([t.id for t in inner.tokenize(f)]))
-        self._stretches = _Remembered(self._of_stretch)
+        self._latin = _Remembered(lambda word: self._of_word(self._as_bytes(word)))
         self._special = {t.content: _packed([i]) for i, t in self.tokenizer.get_added_tokens_decoder().items()}
-        self._specials = re.compile("(" + "|".join(map(re.escape, self._special)) + ")" if self._special else "(?!)()")
+        self._specials = re.compile("(" + "|".join(map(re.escape, self._special)) + ")")
         self._characters = _byte_characters()
-        # Plain words need not go through the library's own splitting where probes show the same words without it.
-        self._direct = all(self._plain_words(*_PLAIN.fullmatch(p).groups()) == self._words(p) for p in _PROBES)
+        self._direct = [self._as_bytes(w) for w in _LATIN_WORDS.findall(_PROBE.lower())] == self._words(_PROBE)
+        self._tokens = self.tokenizer.decoder is None and [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
 
     def fragments(self, word: str) -> list[str]:
         """The word, in characters that stand for bytes, cut between any two that no token holds side by side."""
@@ -97,29 +99,35 @@ class BytePairs:
         *inner, last = self.fragments(word)
         return b"".join(map(self._inner.__getitem__, inner)) + self._last[last]
 
+    def _as_bytes(self, word: str) -> str:
+        """The word's UTF-8 bytes as byte-level tokenizers write them."""
+        return word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self._characters)
+
     def _words(self, text: str) -> list[str]:
         text = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
         return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
-    def _plain_words(self, letters: str, marks: str) -> list[str]:
-        letters = letters.lower()
-        if not letters.isascii():
-            letters = letters.encode().decode("latin-1").translate(self._characters)
-        return [letters, marks] if marks else [letters]
-
-    def _of_stretch(self, stretch: bytes) -> bytes:
-        text = stretch.decode()
-        plain = _PLAIN.fullmatch(text) if self._direct else None
-        if plain:
-            return b"".join(map(self._of_word, self._plain_words(*plain.groups())))
-        found = b""
-        for i, part in enumerate(self._specials.split(text)):  # special tokens stand at odd places
-            found += self._special[part] if i % 2 else b"".join(map(self._of_word, self._words(part)))
-        return found
+    def _of_plain_text(self, text: str) -> bytes:
+        if self._direct and _LATIN.fullmatch(text):
+            return b"".join(map(self._latin.__getitem__, _LATIN_WORDS.findall(text.lower())))
+        return b"".join(map(self._of_word, self._words(text)))
+
+    def _of_text(self, text: str) -> bytes:
+        if not any(special in text for special in self._special):
+            return self._of_plain_text(text)
+        # The special tokens stand at odd places.
+        pieces = enumerate(self._specials.split(text))
+        return b"".join(self._special[piece] if i % 2 else self._of_plain_text(piece) for i, piece in pieces)
 
     def encode(self, text: bytes) -> bytes:
         """Ids of a UTF-8 text, as unsigned 32-bit ints in the machine's byte order."""
-        return b"".join([b"".join(map(self._stretches.__getitem__, part.split())) for part in parts(text)])
+        return b"".join(self._of_text(part.decode()) for part in parts(text))
+
+    def decode(self, ids: list[int]) -> str:
+        """The text that the library gives for the ids: without a decoder in the file, tokens with spaces between."""
+        if self._tokens:
+            return " ".join(map(self._tokens.__getitem__, ids))
+        return self.tokenizer.decode(ids, skip_special_tokens=False)
 
 
 _LOADED: dict[str, BytePairs] = {}
@@ -153,7 +161,7 @@ def decoded(rows: DataFrame, tokenizer_path: str, ids_col: str = "ids", name: st
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        decode_ids = byte_pairs(tokenizer_path).tokenizer.decode
-        return pa.array([decode_ids(i.as_py() or [], skip_special_tokens=False) for i in ids], pa.string())
+        text = byte_pairs(tokenizer_path).decode
+        return pa.array([text(i.values.to_numpy().tolist() if i.is_valid else []) for i in ids], pa.string())
 
     return rows.withColumn(name, decode(ids_col))
