@@ -153,7 +153,11 @@ def churn_scores_table(ws: Workspace) -> DataFrame:
 
 
 def churn_logistic_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    return churn_scores_table(Workspace(spark, source_dir))
+    """Segment, churn label and probability of every customer, published as customer_segments."""
+    ws = Workspace(spark, source_dir)
+    scores = churn_scores_table(ws)
+    ws.publish(customer_segments="customer_segments_churn")
+    return scores
 
 
 def churn_model_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -369,7 +369,7 @@ def validation_report(ws: Workspace) -> DataFrame:
 
 
 def run_cleaning(ws: Workspace) -> DataFrame:
-    """The whole job: writes clean lines, lookups, step log, validations and the fact subset.
+    """The whole job: writes and publishes clean lines, lookups, step log, validations and the fact subset.
 
     Starts from the combined raw lines of this application (built once from the
     immutable extracts) and rebuilds every later layer.
@@ -391,6 +391,16 @@ def run_cleaning(ws: Workspace) -> DataFrame:
     fact_subset(ws)
     step_log(ws)
     validation_report(ws)
+    ws.publish(
+        "clean_lines",
+        "fact_lines",
+        "lookup_code_description",
+        "lookup_customer_country",
+        "lookup_invoice_date",
+        "lookup_customer_flags",
+        "cleaning_step_log",
+        "cleaning_validation",
+    )
     return clean
 
 

@@ -85,12 +85,16 @@ def build_segments(rfm: DataFrame) -> DataFrame:
 
 
 def segments_table(ws: Workspace) -> DataFrame:
-    """The customer segment table (written, replacing the old one)."""
+    """The customer segment table."""
     return ws.table("customer_segments", lambda: build_segments(rfm_layer(ws)))
 
 
 def rfm_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segments_table(Workspace(spark, source_dir))
+    """The segment of every customer, published as customer_segments."""
+    ws = Workspace(spark, source_dir)
+    segments = segments_table(ws)
+    ws.publish("customer_segments")
+    return segments
 
 
 def kmeans_k_selection(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -183,7 +183,7 @@ def fact_sales_table(ws: Workspace) -> DataFrame:
 
 
 def star_checks(ws: Workspace) -> DataFrame:
-    """One row per check; see `STAR_CHECKS_FAIL` for those that stop the run."""
+    """One row per check. Orphans, lost lines, guests with a customer and wrong price flags stop the run."""
     from tillscope.plans.reporting import valid_sales_table
 
     def build() -> DataFrame:
@@ -236,13 +236,17 @@ def star_checks(ws: Workspace) -> DataFrame:
     problems = [k for k in ("orphan_customer", "orphan_product", "orphan_date", "orphan_country") if values.get(k)]
     if values.get("clean_rows") != values.get("fact_rows"):
         problems.append("clean_rows != fact_rows")
+    if values.get("unknown_customer_rows") != values.get("guest_clean_rows"):
+        problems.append("unknown_customer_rows != guest_clean_rows")
+    if values.get("price_flag_mismatch"):
+        problems.append("price_flag_mismatch")
     if problems:
         raise ValidationError("star schema check failed: " + ", ".join(problems))
     return report
 
 
 def run_star(ws: Workspace) -> DataFrame:
-    """Rebuild the five star tables, check them, and report rows and revenue per transaction type."""
+    """Rebuild the five star tables, check and publish them, and report rows and revenue per transaction type."""
     ws.forget(*STAR_TABLES, "valid_sales", "star_validation")
     fact = fact_sales_table(ws)
     for build in (dim_country_table, dim_customer_table, dim_product_table, dim_date_table):
@@ -262,6 +266,7 @@ def run_star(ws: Workspace) -> DataFrame:
     ).first()
     if (reconcile.n, reconcile.rev) != (subset.n, subset.rev):
         raise ValidationError(f"valid sales {reconcile} differ from the fact subset {subset}")
+    ws.publish(*STAR_TABLES)
     return totals
 
 

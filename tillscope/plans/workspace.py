@@ -11,6 +11,9 @@ digest>/`, so concurrent applications never share files. The digest covers the
 names, sizes and times of the source files: when an extract is replaced, its
 layers are built anew. Each build goes to a new folder, so tables that were
 returned earlier stay readable.
+
+Results for readers outside are published under `<spark.checkpoint.dir>/tillscope/published/`,
+in a folder for each source folder, where later applications replace them.
 """
 
 from __future__ import annotations
@@ -24,7 +27,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.session import checkpoint_root, prepare_local
+from tillscope.plans.published import Published
+from tillscope.session import checkpoint_root, prepare_local, shared_root
 from tillscope.sources.extracts import SourcePaths
 
 _BUILT: dict[tuple[str, str], dict[str, str]] = {}  # the folder of each layer
@@ -72,6 +76,24 @@ class Workspace:
             values[name] = compute()
         return values[name]
 
+    def _outside(self, kind: str) -> Published:
+        source = hashlib.sha1(self.source_dir.rstrip("/").encode()).hexdigest()[:12]
+        return Published(self.spark, f"{shared_root(self.spark)}/tillscope/{kind}/{source}")
+
+    @property
+    def published(self) -> Published:
+        """The tables that readers outside see."""
+        return self._outside("published")
+
+    @property
+    def exports(self) -> Published:
+        """Results as text files."""
+        return self._outside("exports")
+
+    def publish(self, *layers: str, **renamed: str) -> None:
+        """Make built layers the tables that readers see, under their own or other names, without copying them."""
+        self.published.switch({name: self.path(layer) for name, layer in {**dict(zip(layers, layers)), **renamed}.items()})
+
     def forget(self, *names: str) -> None:
         """Mark layers and values stale so the next request rebuilds them."""
         done = _BUILT.setdefault(self._key, {})

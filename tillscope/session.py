@@ -58,6 +58,11 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     return root.rstrip("/") if root else None
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The folder that spark.checkpoint.dir names, the same for every application (each checkpoints in a folder below it)."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark).rsplit("/", 1)[0]).rstrip("/")
+
+
 def prepare_local(spark: SparkSession) -> None:
     """Defaults for a single-machine (local master) session; no-op on a cluster.
 
