@@ -18,10 +18,11 @@ thousand or a hundred million customers.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -38,6 +39,7 @@ from tillscope.operators.classification import (
     top_share_metrics,
 )
 from tillscope.operators.ranking import exact_quantiles, running_totals
+from tillscope.operators.scan import in_order, numbered, running_sums
 from tillscope.plans.business import top_k
 from tillscope.plans.cleaning import ValidationError
 from tillscope.plans.reporting import MONEY, build_rfm, latest_order_date, order_summary_table, rfm_layer
@@ -160,6 +162,40 @@ def churn_logistic_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return scores
 
 
+def rank_curve(ws: Workspace, scores: DataFrame, group: str) -> DataFrame:
+    """ROC points and AUC of scores (group, score, churned), higher meaning more likely churned.
+
+    One row per group and distinct score: threshold, true_positive_rate, false_positive_rate
+    (shares of the churned and of the others with that score or more) and auc. One scan from
+    the highest score down carries both counts.
+    """
+    counts = score_counts(scores, "score", "churned", [group])
+    placed = ws.table(f"placed_scores_by_{group}", lambda: in_order(counts, [group, F.col("score").desc()]), refresh=True)
+    points = running_sums(placed, {"pos_from": "pos", "neg_from": "neg"}, [group])
+    totals = points.groupBy(group).agg(
+        F.sum("pos").alias("all_pos"),
+        F.sum("neg").alias("all_neg"),
+        # Pairs in which the churned customer has the lower score; equal scores count half.
+        F.sum(F.col("pos") * (F.col("neg_from") - F.col("neg") / 2)).alias("lost"),
+    )
+    share = lambda part, whole: F.when(F.col(whole) > 0, F.col(part) / F.col(whole))
+    return points.join(totals, group).select(
+        group,
+        F.col("score").alias("threshold"),
+        share("pos_from", "all_pos").alias("true_positive_rate"),
+        share("neg_from", "all_neg").alias("false_positive_rate"),
+        F.when((F.col("all_pos") > 0) & (F.col("all_neg") > 0), 1 - F.col("lost") / F.col("all_pos") / F.col("all_neg")).alias("auc"),
+    )
+
+
+def churn_roc_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ROC curve and AUC of the logistic churn score on its test customers, beside the rule that fewer orders mean churn."""
+    ws = Workspace(spark, source_dir)
+    test = churn_scores_table(ws).where(F.col("in_test") == 1)
+    score = lambda name, value: test.select(F.lit(name).alias("score_name"), value.cast("double").alias("score"), "churned")
+    return rank_curve(ws, score("model", F.col("churn_probability")).unionByName(score("fewer_orders", -F.col("frequency"))), "score_name")
+
+
 def churn_model_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Confusion matrix, accuracy, per-class precision/recall/F1 and coefficients of the logistic score."""
     ws = Workspace(spark, source_dir)
@@ -326,14 +362,18 @@ def churn_rule_baselines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _estimators(n_train: int) -> dict[str, tuple[object, list[str]]]:
+    # Half the sum of squared weights beside the summed log loss, for features scaled by their
+    # population deviation; the scaler divides by the sample deviation, a little more.
+    penalty = max(n_train - 1, 1) / max(n_train, 1) ** 2
+
     def logistic(cols: list[str]) -> Pipeline:
         return Pipeline(
             stages=[
                 VectorAssembler(inputCols=cols, outputCol="_raw"),
                 StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
                 LogisticRegression(
-                    featuresCol="features", labelCol="churned", regParam=1.0 / max(n_train, 1),
-                    elasticNetParam=0.0, standardization=False, maxIter=1000,
+                    featuresCol="features", labelCol="churned", regParam=penalty,
+                    elasticNetParam=0.0, standardization=False, maxIter=1000, tol=1e-9,
                 ),
             ]
         )
@@ -364,6 +404,116 @@ def _estimators(n_train: int) -> dict[str, tuple[object, list[str]]]:
     }
 
 
+# Each model of the forward framing, and its column among the scores.
+FORWARD_MODELS = {
+    "logistic_two": "Logistic regression (frequency + monetary)",
+    "logistic_all": "Logistic regression (all features)",
+    "forest": "Random forest",
+    "boosting": "Gradient boosting",
+}
+
+
+def fit_forward_models(train: DataFrame, folder: str) -> None:
+    """Fit every model on a snapshot with known outcomes and save each in a folder of its own."""
+    estimators = _estimators(train.count())
+
+    def fit(column: str) -> None:
+        estimators[FORWARD_MODELS[column]][0].fit(train).save(f"{folder}/{column}")
+
+    with ThreadPoolExecutor(max_workers=len(FORWARD_MODELS)) as pool:
+        list(pool.map(fit, FORWARD_MODELS))
+
+
+def forward_models(ws: Workspace) -> dict[str, PipelineModel]:
+    """The saved models, fitted on the train snapshot the first time."""
+
+    def fit() -> str:
+        folder = f"{ws.root}/forward_models/{uuid.uuid4().hex}"
+        train = features_table(ws).where(F.col("snapshot") == "train").cache()
+        fit_forward_models(train, folder)
+        train.unpersist()
+        return folder
+
+    folder = ws.value("forward_models", fit)
+    return {column: PipelineModel.load(f"{folder}/{column}") for column in FORWARD_MODELS}
+
+
+def apply_models(models: dict[str, PipelineModel], customers: DataFrame) -> DataFrame:
+    """Add each model's churn probability. The customers need features, not outcomes."""
+    for column, model in models.items():
+        scored = model.transform(customers).withColumn(column, vector_to_array("probability")[1])
+        customers = scored.select(*customers.columns, column)
+    return customers
+
+
+def forward_scores(ws: Workspace) -> DataFrame:
+    """Churn probabilities at the test snapshot and at the latest order date, whose outcome nobody knows yet."""
+
+    def build() -> DataFrame:
+        latest = snapshot_features(identified_orders(ws), {"latest": latest_identified_order(ws)})
+        test = features_table(ws).where(F.col("snapshot") == "test")
+        customers = test.unionByName(latest.withColumn("churned", F.lit(None).cast("int")))
+        scored = apply_models(forward_models(ws), customers)
+        return scored.select("snapshot", "snapshot_date", "customer_id", "churned", *FORWARD_MODELS)
+
+    return ws.table("churn_forward_scores", build)
+
+
+def churn_forward_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forward_scores(Workspace(spark, source_dir))
+
+
+TIERS = ["top_core", "lapsed", "at_risk"]
+
+
+def contacts(segments: DataFrame, probabilities: DataFrame, top: int = 100) -> DataFrame:
+    """Customers to win back with tier_no, each in the first tier that fits.
+
+    0: the `top` biggest spenders of the core segment who have lapsed; 1: last order 91 to
+    180 days ago; 2: still active but likely to churn.
+    """
+    lapsed_core = segments.where((F.col("segment") == CORE) & (F.col("recency") > CHURN_DAYS))
+    best = lapsed_core.orderBy(F.col("monetary").desc(), "customer_id").limit(top).select("customer_id", F.lit(0).alias("top_tier"))
+    customers = segments.join(best, "customer_id", "left").join(probabilities, "customer_id", "left")
+    at_risk = (F.col("recency") <= CHURN_DAYS) & (F.col("churn_probability") >= 0.5)
+    lapsed = F.col("recency").between(CHURN_DAYS + 1, 2 * CHURN_DAYS)
+    return customers.withColumn("tier_no", F.coalesce("top_tier", F.when(lapsed, 1).when(at_risk, 2))).where("tier_no IS NOT NULL")
+
+
+def contact_list(ws: Workspace, found: DataFrame, held_out: int = 10) -> DataFrame:
+    """Rank the contacts by tier and spend, and hold out every `held_out`-th of each tier.
+
+    The draw goes by a hash of the id, so it depends on nothing else and repeats on a rerun.
+    The first of a tier in that order is held out, so each tier of two or more has both kinds.
+    """
+    drawn = ws.table(
+        "placed_contacts_by_draw",
+        lambda: in_order(found.withColumn("one", F.lit(1)), ["tier_no", F.xxhash64("customer_id", F.lit(SEED)), "customer_id"]),
+        refresh=True,
+    )
+    chosen = running_sums(drawn, {"draw": "one"}, ["tier_no"]).withColumn("is_holdout", (F.col("draw") % held_out == 1).cast("int"))
+    placed = ws.table(
+        "placed_contacts", lambda: in_order(chosen, ["tier_no", F.col("monetary").desc(), "customer_id"]), refresh=True
+    )
+    return numbered(placed, "contact_rank").select(
+        "customer_id",
+        F.element_at(F.array(*map(F.lit, TIERS)), F.col("tier_no") + 1).alias("tier"),
+        F.col("contact_rank").cast("int"),
+        "segment",
+        "recency",
+        "monetary",
+        "churn_probability",
+        "is_holdout",
+    )
+
+
+def winback_contact_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The win-back campaign list: customers by tier and spend, with a group held out to measure the effect."""
+    ws = Workspace(spark, source_dir)
+    latest = forward_scores(ws).where(F.col("snapshot") == "latest")
+    return contact_list(ws, contacts(segments_table(ws), latest.select("customer_id", F.col("logistic_all").alias("churn_probability"))))
+
+
 def _probability(df: DataFrame) -> DataFrame:
     return df.withColumn("score", vector_to_array("probability")[1])
 
@@ -376,8 +526,8 @@ def _auc_of(fitted, data: DataFrame) -> float | None:
 def model_scores(ws: Workspace, folds: int = 5, parallel_fits: int = 8) -> DataFrame:
     """Test-snapshot probabilities of each model trained at the train snapshot, with CV AUC per model.
 
-    The cross-validation fits and the final fits are independent Spark jobs, so
-    they are submitted concurrently from a small thread pool.
+    The cross-validation fits are independent Spark jobs, so they are submitted
+    concurrently from a small thread pool.
     """
 
     def build() -> DataFrame:
@@ -390,25 +540,22 @@ def model_scores(ws: Workspace, folds: int = 5, parallel_fits: int = 8) -> DataF
         n_train = train.count()
         estimators = _estimators(n_train)
 
-        def run(task: tuple[str, int | None]):
+        def run(task: tuple[str, int]):
             name, fold = task
-            pipeline = estimators[name][0]
-            if fold is None:
-                return task, pipeline.fit(train)
-            fitted = pipeline.fit(train.where(F.col("_fold") != fold))
+            fitted = estimators[name][0].fit(train.where(F.col("_fold") != fold))
             return task, _auc_of(fitted, train.where(F.col("_fold") == fold))
 
         tasks = [(name, f) for name in estimators for f in (range(folds) if folds > 1 else [])]
-        tasks += [(name, None) for name in estimators]
         with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
             results = dict(pool.map(run, tasks))
+        final = {FORWARD_MODELS[column]: model for column, model in forward_models(ws).items()}
 
         parts, importances = [], []
         for name, (_, cols) in estimators.items():
             aucs = [results[(name, f)] for f in range(folds) if folds > 1 and results.get((name, f)) is not None]
             cv_mean = sum(aucs) / len(aucs) if aucs else None
             cv_sd = (sum((a - cv_mean) ** 2 for a in aucs) / len(aucs)) ** 0.5 if aucs else None
-            fitted = results[(name, None)]
+            fitted = final[name]
             parts.append(
                 _probability(fitted.transform(test)).select(
                     F.lit(name).alias("model"), "customer_id", "churned", "score",

@@ -6,7 +6,7 @@ decimal(18,4). Keys are derived from a total order of the natural keys, so a
 rerun on the same input reproduces them exactly.
 
 Scale notes: the customer dimension and the fact table grow with the data, so
-their keys come from the distributed `dense_keys` operator. Country, product
+their keys come from distributed operators (`dense_keys`, `numbered`). Country, product
 and calendar dimensions are bounded (countries, a catalogue that stops
 growing, days of the covered span) and are numbered with a plain window.
 """
@@ -20,6 +20,7 @@ from tillscope.functions.dates import date_key, is_partial_last_month, year_mont
 from tillscope.functions.text import ci_key
 from tillscope.operators.joins import join_lookup
 from tillscope.operators.ranking import dense_keys
+from tillscope.operators.scan import PLACE, in_order, numbered
 from tillscope.plans.cleaning import ValidationError, clean_lines, fact_subset, latest_invoice_time
 from tillscope.plans.workspace import Workspace
 
@@ -104,7 +105,25 @@ def build_dim_date(clean: DataFrame, latest) -> DataFrame:
     )
 
 
-def build_fact_sales(clean: DataFrame, customers: DataFrame, products: DataFrame, countries: DataFrame) -> DataFrame:
+# The natural order of the lines, all columns of which decide how they are dealt out and numbered.
+FACT_ORDER = ["date_key", "invoice_date", "invoice", "stock_code", "description", "quantity", "price", "customer_id", "country"]
+FACT_COLUMNS = [
+    "customer_key",
+    "product_key",
+    "date_key",
+    "country_key",
+    "invoice",
+    "quantity",
+    "price",
+    "sales_amount",
+    "price_flag",
+    "outliers_in_qnt",
+    "transaction_type",
+]
+
+
+def place_fact_lines(clean: DataFrame, customers: DataFrame, products: DataFrame, countries: DataFrame) -> DataFrame:
+    """Clean lines with dimension keys and amounts, in their natural order (see `in_order`)."""
     cust = customers.where(F.col("customer_surrogate_key") != UNKNOWN_KEY).select(
         "customer_id", F.col("customer_surrogate_key").alias("customer_key")
     )
@@ -131,29 +150,20 @@ def build_fact_sales(clean: DataFrame, customers: DataFrame, products: DataFrame
         "price_flag",
         "outliers_in_qnt",
         "transaction_type",
-        # natural order of the line, used only for the surrogate key
+        # for the order only
         "invoice_date",
         "stock_code",
         "description",
         "customer_id",
         "country",
     )
-    order = ["date_key", "invoice_date", "invoice", "stock_code", "description", "quantity", "price", "customer_id", "country"]
-    keyed = dense_keys(lines, order, "sales_surrogate_key")
-    return keyed.select(
-        F.col("sales_surrogate_key").cast("bigint"),
-        "customer_key",
-        "product_key",
-        "date_key",
-        "country_key",
-        "invoice",
-        "quantity",
-        "price",
-        "sales_amount",
-        "price_flag",
-        "outliers_in_qnt",
-        "transaction_type",
-    )
+    return in_order(lines, FACT_ORDER).select(*FACT_COLUMNS, PLACE)
+
+
+def number_fact_lines(placed: DataFrame) -> DataFrame:
+    """The fact table: written lines with consecutive surrogate keys."""
+    keyed = numbered(placed, "sales_surrogate_key")
+    return keyed.select(F.col("sales_surrogate_key").cast("bigint"), *FACT_COLUMNS)
 
 
 # ---------------------------------------------------------------- layers
@@ -176,10 +186,12 @@ def dim_date_table(ws: Workspace) -> DataFrame:
 
 
 def fact_sales_table(ws: Workspace) -> DataFrame:
-    return ws.table(
-        "fact_sales",
-        lambda: build_fact_sales(clean_lines(ws), dim_customer_table(ws), dim_product_table(ws), dim_country_table(ws)),
-    )
+    def build() -> DataFrame:
+        dimensions = dim_customer_table(ws), dim_product_table(ws), dim_country_table(ws)
+        placed = ws.table("placed_fact_lines", lambda: place_fact_lines(clean_lines(ws), *dimensions), refresh=True)
+        return number_fact_lines(placed)
+
+    return ws.table("fact_sales", build)
 
 
 def star_checks(ws: Workspace) -> DataFrame:
