@@ -43,8 +43,8 @@ def test_a_run_that_stops_midway_replaces_nothing(spark, tmp_path):
 def test_unfit_keys_are_counted(spark):
     sales = spark.createDataFrame([(1, 1), (1, 2), (3, 3), (None, 1)], "a int, b int")
     tables = {"x": spark.createDataFrame([(1,), (2,)], "k int"), "y": spark.createDataFrame([(1,), (1,), (2,)], "k int")}
-    assert refresh.unmatched_rows(sales, [("a", "x", "k"), ("b", "y", "k")], tables).first()[0] == 2
-    assert refresh.repeated_keys(tables["y"], ["k"]).first()[0] == 1
+    assert refresh.unmatched_rows(sales, [("a", "x", "k"), ("b", "y", "k")], tables).first().n == 2
+    assert refresh.repeated_keys(tables["y"], ["k"]).first().n == 1
 
 
 def test_report_tables_fit_together(spark, small_dir):

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _VERSION = "version long, publication string, table_name string, folder string, file_format string"
@@ -35,14 +35,16 @@ class Published:
         rows = versions.groupBy("table_name").agg(last).select("table_name", "last.*").collect()
         return {r.table_name: (r.version, r.folder, r.file_format) for r in rows}
 
+    def _read(self, folder: str, file_format: str) -> DataFrame:
+        return self._spark.read.format(file_format).option("header", True).load(folder)
+
     def folders(self) -> dict[str, str]:
         """The folder that holds the current version of each table."""
         return {name: folder for name, (_, folder, _) in self._latest().items()}
 
     def tables(self) -> dict[str, DataFrame]:
         """The current version of all tables; together they are as one run left them."""
-        read = lambda folder, kind: self._spark.read.format(kind).option("header", True).load(folder)
-        return {name: read(folder, kind) for name, (_, folder, kind) in self._latest().items()}
+        return {name: self._read(folder, kind) for name, (_, folder, kind) in self._latest().items()}
 
     def switch(self, folders: Mapping[str, str], file_format: str = "parquet") -> None:
         """Make written folders the current versions of these tables, all at once. Other tables stay as they are."""
@@ -57,17 +59,15 @@ class Published:
         check: Callable[[dict[str, DataFrame]], None] | None = None,
         file_format: str = "parquet",
     ) -> dict[str, int]:
-        """Write the tables, then make them current. Returns the rows of each, counted while they are written.
+        """Write the tables, then make them current. Returns the rows of each.
 
         `check` gets the written tables before readers see them; if it raises, nothing is replaced.
         """
-        folders, rows = {}, {}
+        folders = {name: f"{self._folder}/tables/{name}/{uuid.uuid4().hex}" for name in tables}
         for name, table in tables.items():
-            folders[name], counted = f"{self._folder}/tables/{name}/{uuid.uuid4().hex}", Observation()
-            seen = table.observe(counted, F.count(F.lit(1)).alias("rows"))
-            seen.write.format(file_format).option("header", True).save(folders[name])
-            rows[name] = counted.get["rows"]
+            table.write.format(file_format).option("header", True).save(folders[name])
+        written = {name: self._read(folder, file_format) for name, folder in folders.items()}
         if check:
-            check({name: self._spark.read.format(file_format).option("header", True).load(f) for name, f in folders.items()})
+            check(written)
         self.switch(folders, file_format)
-        return rows
+        return {name: table.count() for name, table in written.items()}
