@@ -12,7 +12,6 @@ Null texts and texts without a letter are `und` with score 0.
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 import pandas as pd
@@ -26,7 +25,6 @@ from tillscope.llm.words import parts
 BINS = 4096
 SAMPLE = 1000  # training documents of each language that are clustered
 CENTROIDS = 4  # for each language
-_LETTER = re.compile(r"[^\W\d_]")
 _TO_SPACE = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
@@ -111,7 +109,7 @@ def predict(docs: DataFrame, model: dict, text_col: str = "text", name: str = "l
     """Add the column `name`: a struct of lang_pred, score (the cosine) and rejected."""
 
     def of_text(text: bytes) -> tuple[str, float, bool]:
-        if not len(model["langs"]) or not any(_LETTER.search(part.decode()) for part in parts(text)):
+        if not len(model["langs"]) or not any(any(map(str.isalpha, part.decode())) for part in parts(text)):
             return "und", 0.0, True
         cosines = model["centroids"] @ _vector(text, model["idf"])
         best = int(cosines.argmax())

@@ -7,8 +7,8 @@ Every other candidate (a run of 12 or more credential characters with a letter a
 a digit) is scored by how likely it is in each format, and counts as a secret
 where it fits one as well as most labelled credentials do. A rule with fewer than
 `LEAST_EXAMPLES` distinct credentials in the table teaches no format, so the same
-document can have fewer spans in a small table than in a large one. Formats are learned
-from the first 256 characters of each credential.
+document can have fewer spans in a small table than in a large one. Credentials
+of more than `LONGEST_EXAMPLE` characters are found like others, but teach no format.
 
 Spans are (kind, start, end) in code points, end exclusive. Null texts count as empty.
 """
@@ -35,6 +35,7 @@ _LETTER, _DIGIT = re.compile(r"[A-Za-z]"), re.compile(r"[0-9]")
 KINDS = ["assign", "access", "hex", "format"]
 EXAMPLES = 2000  # labelled credentials for each kind's automaton
 LEAST_EXAMPLES = 20
+LONGEST_EXAMPLE = 256  # characters
 SHARE_BELOW = 0.05  # of the labelled credentials may fit their own format worse than a secret has to
 
 # Characters by class: 0 a digit, f and F letters of hexadecimal numbers, z and Z other letters.
@@ -86,11 +87,12 @@ def scanned(docs: DataFrame, text_col: str = "text", name: str = "found") -> Dat
 def fit_formats(rows: DataFrame, name: str = "found") -> list[tuple[Automaton, float]]:
     """For each rule with enough examples: the automaton and the least likelihood that a secret needs."""
     values = rows.select(F.explode(name).alias("f")).where("f.order < 3").select("f.order", "f.value").distinct()
+    values = values.where(F.length("value") <= LONGEST_EXAMPLE)
     formats = []
     for order in range(3):
         # The smallest hashes are a sample that doesn't depend on the rows' order.
         sample = values.where(F.col("order") == order).orderBy(F.xxhash64("value"), "value").limit(EXAMPLES).collect()
-        shapes = [r["value"][:256].translate(_SHAPE) for r in sample]
+        shapes = [r["value"].translate(_SHAPE) for r in sample]
         if len(shapes) >= LEAST_EXAMPLES:
             automaton = infer(shapes)
             fits = sorted(log_likelihood(automaton, s) for s in shapes)

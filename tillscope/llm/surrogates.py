@@ -184,7 +184,11 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
 
 
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text", count_col: str = "n_replaced") -> DataFrame:
-    """The documents with surrogates in the text, and the number of replacements in `count_col`."""
+    """The documents with surrogates in the text, and the number of replacements in `count_col`.
+
+    Where the documents have a column of that name, underscores are put before the new one's.
+    """
+    count_col = spare_name(docs, count_col)
     found, text_hash = spare_name(docs, "_found"), spare_name(docs, "_hash")
     id_key, hash_key, by_entity, by_name, new = (spare_name(docs, n) for n in ("_id_key", "_hash_key", "_by_entity", "_by_name", "_new"))
     text, columns = F.col(f"`{text_col}`"), [F.col(f"`{c}`") for c in docs.columns]

@@ -4,12 +4,24 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.session import checkpoint_root, prepare_local
 
 
+_BATCH_BYTES, _SPARKS_OWN = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b"
+
+
+def limit_batches(spark: SparkSession, most: int = 4 << 20) -> None:
+    """From now on, end the batches of rows that Python workers get at `most` bytes, unless the session has its own limit.
+
+    Spark's limit of 64 MB lets batches of long texts take much memory in the workers and beside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES) == _SPARKS_OWN:
+        spark.conf.set(_BATCH_BYTES, most)
+
+
 def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write `df` once to a new folder all executors share, and read it back.
 
