@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import date_literal, year_month
+from tillscope.functions.text import ci_key
+from tillscope.operators.asof import latest_large_enough
 from tillscope.operators.joins import join_lookup
+from tillscope.plans.cleaning import clean_lines, fact_subset
 from tillscope.plans.star import (
     UNKNOWN_KEY,
     dim_country_table,
@@ -40,6 +43,29 @@ VALID_SALES_COLUMNS = [
     "sales_amount",
 ]
 MONEY = "decimal(38,4)"
+DETAIL_COLUMNS = [
+    "invoice",
+    "full_date",
+    "year",
+    "quarter",
+    "month",
+    "month_name",
+    "year_month",
+    "day_of_week",
+    "is_weekend",
+    "is_partial_month",
+    "customer_id",
+    "customer_type",
+    "customer_segment",
+    "first_purchase_date",
+    "is_censored",
+    "stock_code",
+    "description",
+    "country_name",
+    "quantity",
+    "price",
+    "sales_amount",
+]
 
 
 def build_valid_sales(fact: DataFrame, customers: DataFrame, products: DataFrame, countries: DataFrame, dates: DataFrame) -> DataFrame:
@@ -124,6 +150,34 @@ def build_customer_summary(orders: DataFrame, customers: DataFrame) -> DataFrame
     )
 
 
+def match_cancellations(cancelled: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each cancelled product line beside the sale it reverses, null where there is none.
+
+    That sale is of the same customer and product, not later, and of at least the cancelled
+    quantity; of several the latest counts, then the highest invoice, then the smallest quantity.
+    Each line is matched by itself, so one sale may serve several. `cancelled` has a distinct `line`.
+    """
+    code = ci_key(F.col("stock_code")).alias("stock_code")
+    columns = ["invoice", "invoice_date", "customer_id", code, "quantity"]
+    lines = cancelled.select("line", *columns).withColumn("quantity", -F.col("quantity"))
+    known = F.col("customer_id").isNotNull()
+    found = latest_large_enough(
+        lines.where(known), sales.where(known).select(*columns), ["customer_id", "stock_code"], "invoice_date", "quantity", "line", ["invoice", -F.col("quantity")]
+    )
+    day, sale_day = F.to_date("invoice_date"), F.to_date("match.invoice_date")
+    return lines.join(found, "line", "left").select(
+        F.col("invoice").alias("cancel_invoice"),
+        day.alias("cancel_date"),
+        "customer_id",
+        "stock_code",
+        F.col("quantity").alias("cancelled_quantity"),
+        F.col("match.invoice").alias("sale_invoice"),
+        sale_day.alias("sale_date"),
+        F.col("match.quantity").alias("sale_quantity"),
+        F.datediff(day, sale_day).alias("days_to_cancel"),
+    )
+
+
 # ---------------------------------------------------------------- layers
 
 
@@ -184,5 +238,26 @@ def customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_summary_table(Workspace(spark, source_dir))
 
 
+def cancelled_sale_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every cancelled product line with the sale it reverses."""
+    ws = Workspace(spark, source_dir)
+    cancelled = (F.col("transaction_type") == "Cancellation") & (F.col("is_non_product_code") == 0) & (F.col("quantity") < 0)
+    # Written, so that lines keep their numbers.
+    lines = ws.table("cancelled_lines", lambda: clean_lines(ws).where(cancelled).withColumn("line", F.monotonically_increasing_id()), refresh=True)
+    return match_cancellations(lines, fact_subset(ws))
+
+
+def order_lines_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid order lines with the attributes of their product, customer, country and day, for dashboards to filter and slice."""
+    ws = Workspace(spark, source_dir)
+    products = dim_product_table(ws).where("is_non_product_code = 0").withColumnRenamed("product_surrogate_key", "product_key")
+    lines = fact_sales_table(ws).where((F.col("transaction_type") == "Sale") & (F.col("price") > 0))
+    lines = join_lookup(lines, products, on="product_key", how="inner")
+    lines = join_lookup(lines, dim_customer_table(ws).withColumnRenamed("customer_surrogate_key", "customer_key"), on="customer_key", how="inner")
+    lines = join_lookup(lines, dim_country_table(ws).withColumnRenamed("country_surrogate_key", "country_key"), on="country_key", how="inner")
+    lines = join_lookup(lines, dim_date_table(ws).withColumnRenamed("date_surrogate_key", "date_key"), on="date_key", how="inner")
+    return lines.select(*DETAIL_COLUMNS)
+
+
 def rfm_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return rfm_layer(Workspace(spark, source_dir))
