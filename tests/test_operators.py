@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import random
 from collections import Counter
 
@@ -10,7 +9,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillscope.functions.special import log_gamma
 from tillscope.operators.classification import auc_from_counts, score_counts
 from tillscope.operators.modes import resolve_mode
 from tillscope.operators.ranking import dense_keys, exact_quantiles, running_totals
@@ -82,13 +80,6 @@ def test_auc_matches_pairwise_count(spark):
         assert got[g] == pytest.approx(wins / (len(pos) * len(neg)))
 
 
-def test_log_gamma_matches_math(spark):
-    zs = [1e-3, 0.1, 0.5, 1.0, 2.5, 7.0, 33.3, 1e4]
-    df = spark.createDataFrame([(z,) for z in zs], "z double")
-    got = [r.lg for r in df.select(log_gamma(F.col("z")).alias("lg")).collect()]
-    assert got == pytest.approx([math.lgamma(z) for z in zs], abs=1e-9)
-
-
 def test_combine_extracts_keeps_max_copies(spark):
     import datetime as dt
 

@@ -1,155 +1,118 @@
-"""Seeded bootstrap resampling without materialising resampled rows.
-
-Resampling n items with replacement gives each item a multinomial count; the
-Poisson bootstrap replaces it with independent Poisson(1) counts, which makes
-every (replicate, item) weight computable on its own from a hash of the seed,
-the replicate number and the item key. Items that share the same value are
-compressed first: c identical items receive one Poisson(c) weight, which has
-exactly the distribution of the sum of their c Poisson(1) weights. So the work
-per replicate grows with the number of distinct values, not with the rows.
+"""Bootstrap resamples of exactly the size of the data, without drawing rows one by one.
+
+`resamples` is for statistics that need every item. Equal items are counted first. The draws of
+all replicates then go down a tree: a multinomial draw deals the draws of a node out to its
+children by their sizes, and in the last level to the items. So no task holds more than one
+node's children, and the work grows with the number of different items.
+
+`resampled_medians` is for medians. The ranks of the middle values of a resample follow a beta
+distribution, so they are drawn directly, and only values around the median are looked up.
+
+All draws are exact and repeat for the same seed, also when a task is run again.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Callable, Sequence
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-_TWO_POW_53 = float(2**53)
-# Above this mean the Poisson draw uses the normal approximation (exp(-mean) must not underflow below it).
-NORMAL_FROM = 200.0
-
-
-def uniform01(*cols: Column) -> Column:
-    """A reproducible uniform number in [0, 1) from a 64-bit hash of `cols`."""
-    return F.shiftrightunsigned(F.xxhash64(*cols), 11).cast("double") / F.lit(_TWO_POW_53)
-
-
-def _poisson_inverse(lam: np.ndarray, u: np.ndarray, z: np.ndarray) -> np.ndarray:
-    out = np.zeros(len(lam), dtype=np.int64)
-    lam = np.asarray(lam, dtype=float)
-    big = lam > NORMAL_FROM
-    if big.any():
-        out[big] = np.maximum(0, np.rint(lam[big] + np.sqrt(lam[big]) * z[big])).astype(np.int64)
-    small = ~big & (lam > 0)
-    if small.any():
-        lam_s, u_s = lam[small], u[small]
-        p = np.exp(-lam_s)
-        cdf = p.copy()
-        k = np.zeros(len(lam_s), dtype=np.int64)
-        active = u_s >= cdf
-        i = 0
-        limit = int(lam_s.max() + 12 * np.sqrt(lam_s.max()) + 30)
-        while active.any() and i < limit:
-            i += 1
-            p = p * lam_s / i
-            k = np.where(active, i, k)
-            cdf = cdf + p
-            active = active & (u_s >= cdf)
-        out[small] = k
-    return out
-
-
-@pandas_udf(T.LongType())
-def poisson_inverse(lam: pd.Series, u: pd.Series, z: pd.Series) -> pd.Series:
-    """Poisson(lam) draw by inverse CDF from uniform u (normal approximation via z for large lam)."""
-    return pd.Series(_poisson_inverse(lam.to_numpy(), u.to_numpy(), z.to_numpy()))
-
-
-def poisson_weight(lam: Column, seed: int, *key: Column) -> Column:
-    """Reproducible Poisson(lam) weight for one (replicate, item) key."""
-    u = uniform01(F.lit(seed), F.lit("u"), *key)
-    u1 = F.greatest(uniform01(F.lit(seed), F.lit("a"), *key), F.lit(1e-300))
-    u2 = uniform01(F.lit(seed), F.lit("b"), *key)
-    z = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * np.pi) * u2)
-    return poisson_inverse(lam.cast("double"), u, z)
-
-
-def replicate(
-    df: DataFrame,
-    replicates: int,
-    seed: int,
-    key_cols: list[str],
-    count_col: str,
-    weight_col: str = "weight",
-    replicate_col: str = "replicate",
+from tillscope.operators.ranking import join_on_groups, running_totals
+
+FAN_OUT = 256
+
+
+def _dealing(count: str, seed: int) -> Callable[..., pd.DataFrame]:
+    """A function of (key, node, children) that deals the node's draws out to its children."""
+
+    def deal(key: tuple, node: pd.DataFrame, children: pd.DataFrame) -> pd.DataFrame:
+        children = children.sort_values("_child", ignore_index=True)
+        sizes = children[count].to_numpy(dtype=float)
+        rng = np.random.default_rng([seed, zlib.crc32("/".join(map(str, key)).encode())])
+        draws = rng.multinomial(np.asarray(node["draws"].iloc[0]), sizes / sizes.sum())
+        return children.assign(draws=list(draws.T))
+
+    return deal
+
+
+def resamples(
+    items: DataFrame, keys: Sequence[str], count: str, replicates: int, seed: int, group_cols: Sequence[str] = (), fan_out: int = FAN_OUT
 ) -> DataFrame:
-    """Each row of `df` (a distinct item with multiplicity `count_col`) once per replicate 1..R, with its weight.
+    """`items` once for each replicate 1, 2, ... that draws them, with `replicate` and `weight`, the times drawn.
 
-    Rows with weight 0 are kept so every replicate sees every value (needed for
-    zero-size checks); the caller filters if it wants to.
+    An item, named by `keys`, stands for `count` equal rows (above 0). Each group is resampled on
+    its own; group columns hold no nulls. The weights of a replicate add up to the group's rows.
+    """
+    g = list(group_cols)
+    number, depth = items.count(), 1
+    while fan_out**depth < number:
+        depth += 1
+
+    def place(level: int) -> Column:
+        """An item's node: the root on level 0, and itself, by its hash, on the last."""
+        item = F.xxhash64(*keys)
+        return F.pmod(item, F.lit(fan_out**level)) if level < depth else item
+
+    nodes = items.groupBy(*g).agg(F.sum(count).alias("_all")).where("_all IS NOT NULL")
+    nodes = nodes.select(*g, F.lit(0).cast("long").alias("_node"), F.array_repeat("_all", replicates).alias("draws"))
+    for level in range(1, depth + 1):
+        children = items.select("*", place(level).alias("_child"), place(level - 1).alias("_node"))
+        if level < depth:
+            children = children.groupBy(*g, "_child", "_node").agg(F.sum(count).alias(count))
+        schema = T.StructType([*children.schema.fields, T.StructField("draws", T.ArrayType(T.LongType()))])
+        by = [*g, "_node"]
+        nodes = nodes.groupBy(*by).cogroup(children.groupBy(*by)).applyInPandas(_dealing(count, seed), schema)
+        if level < depth:
+            nodes = nodes.select(*g, F.col("_child").alias("_node"), "draws")
+    drawn = nodes.select(*items.columns, F.posexplode("draws").alias("replicate", "weight")).where("weight > 0")
+    return drawn.withColumn("replicate", F.col("replicate") + 1)
+
+
+@pandas_udf(T.ArrayType(T.LongType()))
+def _middle_ranks(n: pd.Series, seed: pd.Series) -> pd.Series:
+    """Ranks (from 0) in the data of the middle value or two of n draws with replacement from n sorted rows.
+
+    Draws are n uniform numbers u, each standing for row floor(n u). The k-th smallest of them is
+    beta-distributed; the next one is the smallest of the n - k that lie above it.
     """
-    expanded = df.withColumn(replicate_col, F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-    key = [F.col(replicate_col), *[F.col(c).cast("string") for c in key_cols]]
-    return expanded.withColumn(weight_col, poisson_weight(F.col(count_col), seed, *key))
-
-
-def bootstrap_medians(
-    values: DataFrame,
-    group_cols: list[str],
-    value_col: str,
-    replicates: int,
-    seed: int,
-    band_sigmas: float = 8.0,
-) -> DataFrame:
-    """Median (midpoint rule) of each group in each of `replicates` Poisson resamples.
 
-    Returns (group..., replicate, median, outside) where `outside` flags the
-    practically impossible case of a resampled median leaving the central band.
+    def ranks(n: int, seed: int) -> list[int]:
+        rng = np.random.default_rng(seed % 2**64)
+        k = (n + 1) // 2
+        middle = [rng.beta(k, n + 1 - k)]
+        if n % 2 == 0:
+            middle.append(middle[0] + (1.0 - middle[0]) * rng.beta(1, n - k))
+        return [min(int(n * u), n - 1) for u in middle]
+
+    return pd.Series([ranks(int(a), int(b)) for a, b in zip(n, seed)], dtype=object)
 
-    Only values within `band_sigmas` * sqrt(n) ranks of a group's median get
-    their own weight; the values below and above the band are collapsed into one
-    row each, weighted Poisson(count below) and Poisson(count above). The
-    resampled median only depends on how many resampled items fall below the
-    band, so this is exact in distribution while the work per replicate grows
-    with sqrt(n) instead of n.
-    """
-    from tillscope.operators.ranking import join_on_groups, running_totals
 
+def resampled_medians(values: DataFrame, group_cols: Sequence[str], value_col: str, replicates: int, seed: int) -> DataFrame:
+    """(group columns, replicate, median): the median of each group in each resample. Nulls are left out.
+
+    Only values between the lowest and highest rank drawn are looked up: for n rows a few times
+    the root of n, which one task per group sorts.
+    """
     g = list(group_cols)
     counts = (
         values.where(F.col(value_col).isNotNull())
-        .groupBy(*g, F.col(value_col).cast("double").alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    ranked = running_totals(counts, ["_v"], "_c", g)
-    sizes = counts.groupBy(*g).agg(F.sum("_c").alias("_n"))
-    ranked = join_on_groups(ranked, sizes, g)
-    half = (F.col("_n") - 1) / 2.0
-    width = F.greatest(F.lit(50.0), F.lit(band_sigmas) * F.sqrt(F.col("_n")))
-    lo, hi = half - width, half + width
-    place = F.when(F.col("cum_through") <= lo, F.lit(-1)).when(F.col("cum_before") > hi, F.lit(1)).otherwise(F.lit(0))
-    tagged = ranked.withColumn("_place", place)
-    band = tagged.where(F.col("_place") == 0).select(*g, "_v", "_c", "_place")
-    tails = (
-        tagged.where(F.col("_place") != 0)
-        .groupBy(*g, "_place")
-        .agg(F.sum("_c").alias("_c"))
-        .withColumn("_v", F.when(F.col("_place") < 0, F.lit(-1e308)).otherwise(F.lit(1e308)))
-        .select(*g, "_v", "_c", "_place")
-    )
-    items = band.unionByName(tails)
-    reps = replicate(items, replicates, seed, [*g, "_v"], "_c", weight_col="_w", replicate_col="replicate")
-    reps = reps.where(F.col("_w") > 0)
-    keys = [*g, "replicate"]
-    run = running_totals(reps, ["_v"], "_w", keys, buckets=1, before="_wb", through="_wt")
-    totals = reps.groupBy(*keys).agg(F.sum("_w").alias("_W"))
-    run = join_on_groups(run, totals, keys)
-    pos = (F.col("_W") - 1) / 2.0
-
-    def at(rank: Column) -> Column:
-        return (F.col("_wb") <= rank) & (rank < F.col("_wt"))
-
-    med = run.groupBy(*keys).agg(
-        F.max(F.when(at(F.floor(pos)), F.col("_v"))).alias("_lo"),
-        F.max(F.when(at(F.ceil(pos)), F.col("_v"))).alias("_hi"),
-        F.max(F.when(at(F.floor(pos)) | at(F.ceil(pos)), F.col("_place") != 0)).alias("outside"),
-    )
-    return med.select(
-        *keys,
-        F.when(~F.col("outside"), (F.col("_lo") + F.col("_hi")) / 2.0).alias("median"),
-        "outside",
+        .groupBy(*g, F.col(value_col).cast("double").alias("_value"))
+        .agg(F.count(F.lit(1)).alias("_count"))
     )
+    sizes = counts.groupBy(*g).agg(F.sum("_count").alias("_n"))
+    each = sizes.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+    drawn = each.withColumn("_rank", F.explode(_middle_ranks("_n", F.xxhash64(F.lit(seed), *g, "replicate")))).select(*g, "replicate", "_rank")
+    reach = drawn.groupBy(*g).agg(F.min("_rank").alias("_low"), F.max("_rank").alias("_high"))
+    ranked = join_on_groups(running_totals(counts, ["_value"], "_count", g), reach, g)
+    near = ranked.where("cum_through > _low AND cum_before <= _high").select(*g, F.col("cum_before").alias("_rank"), "_value")
+    both = near.unionByName(drawn, allowMissingColumns=True)
+    # A drawn rank belongs to the last value that starts at or before it.
+    so_far = Window.partitionBy(*g).orderBy("_rank", F.col("replicate").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    found = both.withColumn("_value", F.last("_value", ignorenulls=True).over(so_far)).where("replicate IS NOT NULL")
+    return found.groupBy(*g, "replicate").agg(F.avg("_value").alias("median"))

@@ -10,9 +10,9 @@ Two framings, as the business asks both questions:
   models trained at one snapshot are tested at a later one.
 
 Models are Spark ML estimators. Rank metrics are exact and distributed
-(`tillscope.operators.classification`); bootstrap intervals use compressed
-(score, label) counts with Poisson weights, so they cost the same for ten
-thousand or a hundred million customers.
+(`tillscope.operators.classification`); resamples are drawn over
+(score, label) counts, so they cost the same for ten thousand or a hundred
+million customers.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import date_literal
-from tillscope.operators.bootstrap import replicate
+from tillscope.operators.bootstrap import resamples
 from tillscope.operators.classification import (
     auc_from_counts,
     average_precision_from_counts,
@@ -638,7 +638,7 @@ def churn_calibration_bins(spark: SparkSession, source_dir: str, bins: int = 8)
     )
 
 
-def churn_auc_interval(spark: SparkSession, source_dir: str, resamples: int = 1000) -> DataFrame:
+def churn_auc_interval(spark: SparkSession, source_dir: str, replicates: int = 1000) -> DataFrame:
     """Bootstrap 95% interval of the test AUC of each rule score (one-class resamples skipped)."""
     ws = Workspace(spark, source_dir)
     test = features_table(ws).where(F.col("snapshot") == "test")
@@ -647,10 +647,11 @@ def churn_auc_interval(spark: SparkSession, source_dir: str, resamples: int = 10
         .groupBy("rule", "score", "churned")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    reps = replicate(counts, resamples, SEED, ["rule", "score", "churned"], "c").where(F.col("weight") > 0)
+    reps = resamples(counts, ["score", "churned"], "c", replicates, SEED, ["rule"])
     per = score_counts(reps, "score", "churned", ["rule", "replicate"], weight=F.col("weight"))
-    aucs = auc_from_counts(per, ["rule", "replicate"]).where(F.col("auc").isNotNull())
-    return exact_quantiles(aucs, "auc", [0.025, 0.975], ["rule"], names=["auc_low", "auc_high"])
+    # Scores are days or orders, so one replicate has few different ones.
+    aucs = auc_from_counts(per, ["rule", "replicate"], buckets=1).where(F.col("auc").isNotNull())
+    return exact_quantiles(aucs, "auc", [0.025, 0.975], ["rule"], names=["auc_low", "auc_high"], buckets=1)
 
 
 def churn_threshold_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:

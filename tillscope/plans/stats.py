@@ -9,8 +9,8 @@
   bootstrap over whole customers.
 
 U comes from ranks computed on (value, count) pairs, the panel is generated
-with `sequence`/`explode` per customer, and bootstrap work runs on compressed
-values with Poisson weights.
+with `sequence`/`explode` per customer, and resamples are drawn over counts of
+equal values.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import month_index
-from tillscope.operators.bootstrap import bootstrap_medians, replicate
+from tillscope.operators.bootstrap import resampled_medians, resamples
 from tillscope.operators.classification import auc_from_counts, score_counts
 from tillscope.operators.ranking import exact_quantiles
 from tillscope.plans.reporting import identified_customers, order_summary_table
@@ -106,7 +106,7 @@ def repeat_spend_test(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def bootstrap_median_intervals(spark: SparkSession, source_dir: str, resamples: int = RESAMPLES) -> DataFrame:
+def bootstrap_median_intervals(spark: SparkSession, source_dir: str, replicates: int = RESAMPLES) -> DataFrame:
     """Bootstrap 95% intervals of spend median differences, median days to second order, 30-day return share."""
     ws = Workspace(spark, source_dir)
     spend = spend_groups(ws).select(
@@ -122,16 +122,13 @@ def bootstrap_median_intervals(spark: SparkSession, source_dir: str, resamples:
     medians_in = spend.unionByName(days)
     point = exact_quantiles(medians_in, "value", [0.5], ["statistic", "part"], names=["m"]).collect()
     sizes = medians_in.where(F.col("value").isNotNull()).groupBy("statistic").agg(F.count(F.lit(1)).alias("n")).collect()
-    boot = bootstrap_medians(medians_in, ["statistic", "part"], "value", resamples, SEED)
-    outside = boot.where(F.col("outside")).count()
-    if outside:
-        raise RuntimeError(f"{outside} resampled medians left the central band")
+    boot = resampled_medians(medians_in, ["statistic", "part"], "value", replicates, SEED)
     per_rep = boot.groupBy("statistic", "replicate").agg(
         F.max(F.when(F.col("part") == 1, F.col("median"))).alias("m1"),
         F.max(F.when(F.col("part") == 0, F.col("median"))).alias("m0"),
     )
     stat = F.when(F.col("statistic").startswith("median_difference"), F.col("m1") - F.col("m0")).otherwise(F.col("m1"))
-    ci = exact_quantiles(per_rep.withColumn("s", stat), "s", [0.025, 0.975], ["statistic"], names=["low", "high"])
+    ci = exact_quantiles(per_rep.withColumn("s", stat), "s", [0.025, 0.975], ["statistic"], names=["low", "high"], buckets=1)
 
     share_counts = (
         identified_customers(ws)
@@ -139,11 +136,11 @@ def bootstrap_median_intervals(spark: SparkSession, source_dir: str, resamples:
         .groupBy((F.col("days_to_second_order") <= 30).cast("int").alias("within"))
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    reps = replicate(share_counts, resamples, SEED, ["within"], "c")
+    reps = resamples(share_counts, ["within"], "c", replicates, SEED)
     shares = reps.groupBy("replicate").agg(
         (F.sum(F.col("weight") * F.col("within")) / F.sum("weight")).alias("s")
     ).where(F.col("s").isNotNull())
-    share_ci = exact_quantiles(shares, "s", [0.025, 0.975], names=["low", "high"]).first()
+    share_ci = exact_quantiles(shares, "s", [0.025, 0.975], names=["low", "high"], buckets=1).first()
     sc = {r.within: r.c for r in share_counts.collect()}
     n_days = sum(sc.values())
 
@@ -235,7 +232,7 @@ def season_return_test(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def season_difference_interval(spark: SparkSession, source_dir: str, resamples: int = RESAMPLES) -> DataFrame:
+def season_difference_interval(spark: SparkSession, source_dir: str, replicates: int = RESAMPLES) -> DataFrame:
     """Bootstrap 95% interval of the autumn minus winter ordering share, resampling whole customers.
 
     Customers with the same (autumn months, autumn orders, winter months, winter
@@ -251,12 +248,12 @@ def season_difference_interval(spark: SparkSession, source_dir: str, resamples:
         (F.sum(F.col("y_aut") * F.col("c")) / F.sum(F.col("n_aut") * F.col("c"))
          - F.sum(F.col("y_win") * F.col("c")) / F.sum(F.col("n_win") * F.col("c"))).alias("d")
     ).first().d
-    reps = replicate(kinds, resamples, SEED, ["n_aut", "y_aut", "n_win", "y_win"], "c")
+    reps = resamples(kinds, ["n_aut", "y_aut", "n_win", "y_win"], "c", replicates, SEED)
     diffs = reps.groupBy("replicate").agg(
         (F.sum(F.col("y_aut") * F.col("weight")) / F.sum(F.col("n_aut") * F.col("weight"))
          - F.sum(F.col("y_win") * F.col("weight")) / F.sum(F.col("n_win") * F.col("weight"))).alias("d")
     ).where(F.col("d").isNotNull())
-    q = exact_quantiles(diffs, "d", [0.025, 0.975], names=["lo", "hi"]).first()
+    q = exact_quantiles(diffs, "d", [0.025, 0.975], names=["lo", "hi"], buckets=1).first()
     return spark.createDataFrame(
         [(point, q.lo if q else None, q.hi if q else None)], "difference double, diff_low double, diff_high double"
     )
