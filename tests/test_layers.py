@@ -8,8 +8,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillscope.plans import cleaning
+from tillscope.operators.ranking import exact_quantiles
+from tillscope.operators.scan import numbered_as_stored
+from tillscope.plans import cleaning, reporting
 from tillscope.plans.profiling import _as_text
+from tillscope.plans.workspace import Workspace
 
 
 def test_replaced_extract_is_seen(spark, small_dir, tmp_path):
@@ -27,3 +30,31 @@ def test_numbers_as_plain_decimals(spark):
     numbers = spark.createDataFrame([(1e7,), (0.0001,), (2.5,), (-3.0,)], "x double")
     found = [r[0] for r in numbers.select(_as_text(F.col("x"), T.DoubleType())).collect()]
     assert found == ["10000000.0", "0.0001", "2.5", "-3.0"]
+
+
+def test_orders_are_summed_where_their_lines_lie(spark, small_dir):
+    """Neither the lines nor the orders move between tasks once the cleaned lines are stored."""
+    ws = Workspace(spark, small_dir)
+    orders = reporting.build_order_summary(reporting.valid_sales_table(ws))
+    setting = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        plan = orders._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    lines = plan.split("BroadcastExchange")[0]
+    assert "HashAggregate" in lines and "Exchange hashpartitioning" not in lines
+
+
+def test_rows_are_numbered_as_stored(spark, tmp_path):
+    spark.range(0, 1000, 1, 7).write.parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows")).select("id", F.col("_metadata.file_name").alias("f"), F.col("_metadata.row_index").alias("r"))
+    found = numbered_as_stored(stored, "f", "r", "n")
+    assert found.columns == ["id", "n"]
+    assert sorted(r.n for r in found.collect()) == list(range(1, 1001))
+
+
+def test_many_ranges_do_not_nest_deeply(spark):
+    rows = spark.range(3000).select(F.col("id").cast("double").alias("x"))
+    assert exact_quantiles(rows, "x", [0.25], buckets=800).first()[0] == 749.75
