@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from tillscope.operators.asof import latest_large_enough
 from tillscope.plans import reporting
 
 
@@ -38,3 +39,10 @@ def test_order_lines_are_the_valid_sales(spark, small_dir):
     totals = [df.agg(F.count("*"), F.sum("sales_amount")).first() for df in (reporting.order_lines_detail(spark, small_dir), reporting.valid_sales(spark, small_dir))]
     assert totals[0] == totals[1]
     assert reporting.cancelled_sale_matches(spark, small_dir).where("days_to_cancel < 0").count() == 0
+
+
+def test_sizes_beyond_all_that_are_asked_for_match(spark):
+    events = spark.createDataFrame([(1, "a", 5, 3), (2, "a", 5, 4), (3, "a", 0, 1)], "id long, k string, t int, n long")
+    candidates = spark.createDataFrame([("a", 1, 3), ("a", 2, 2**40), ("b", 3, 9)], "k string, t int, n long")
+    found = latest_large_enough(events, candidates, ["k"], "t", "n", "id").collect()
+    assert {(r.id, r.match.n) for r in found} == {(1, 2**40), (2, 2**40)}
