@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillscope.operators.joins import join_lookup
 from tillscope.operators.ranking import exact_quantiles
 from tillscope.operators.scan import numbered_as_stored
 from tillscope.plans import cleaning, reporting
@@ -58,3 +59,15 @@ def test_rows_are_numbered_as_stored(spark, tmp_path):
 def test_many_ranges_do_not_nest_deeply(spark):
     rows = spark.range(3000).select(F.col("id").cast("double").alias("x"))
     assert exact_quantiles(rows, "x", [0.25], buckets=800).first()[0] == 749.75
+
+
+def test_small_lookups_leave_lines_where_they_are(spark):
+    """Whatever size in bytes the session broadcasts by itself."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        joined = join_lookup(spark.range(100), spark.range(10).withColumn("name", F.lit("x")), on="id")
+        assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
