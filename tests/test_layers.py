@@ -71,3 +71,15 @@ def test_small_lookups_leave_lines_where_they_are(spark):
         assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set(setting, before)
+
+
+def test_repeated_lines_are_sorted_once(spark):
+    """Zeros of either sign and missing prices are repeats, too."""
+    row = "'{}' invoice, 'a' stock_code, 'b' description, 1L quantity, TIMESTAMP_NTZ'2022-02-01 08:00:00' invoice_date, {} price, 7L customer_id, 'c' country"
+    prices = ["0.0D", "-0.0D", "CAST(NULL AS DOUBLE)", "CAST(NULL AS DOUBLE)", "0.1D"]
+    lines = spark.sql(" UNION ALL ".join("SELECT " + row.format("i " if p == "0.0D" else "i", p) for p in prices))
+    found = cleaning.dedup_lines(lines)
+    assert sorted((r.invoice, r.copies, str(r.price)) for r in found.collect()) == [("i", 1, "0.1"), ("i", 2, "0.0"), ("i", 2, "None")]
+    plan = found._jdf.queryExecution().sparkPlan()  # before Spark adds what the operators ask for
+    keys = plan.toString().split("SortAggregate(key=[")[1].split("], functions")[0]
+    assert "normalizenanandzero" not in keys and "_k_price" not in found.columns
