@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from tillscope.operators.joins import join_lookup
 from tillscope.operators.ranking import exact_quantiles
 from tillscope.operators.scan import numbered_as_stored
-from tillscope.plans import cleaning, reporting
+from tillscope.plans import cleaning, cohort, reporting
 from tillscope.plans.profiling import _as_text
 from tillscope.plans.workspace import Workspace
 
@@ -83,3 +83,11 @@ def test_repeated_lines_are_sorted_once(spark):
     plan = found._jdf.queryExecution().sparkPlan()  # before Spark adds what the operators ask for
     keys = plan.toString().split("SortAggregate(key=[")[1].split("], functions")[0]
     assert "normalizenanandzero" not in keys and "_k_price" not in found.columns
+
+
+def test_cohort_sales_are_summed_before_they_move(spark, small_dir):
+    ws = Workspace(spark, small_dir)
+    sales = cohort.cohort_lines(ws)
+    orders = reporting.order_summary_table(ws).where("customer_id IS NOT NULL")
+    assert sales.count() <= orders.count()
+    assert sales.agg(F.sum("sales_amount")).first()[0] == orders.agg(F.sum("order_revenue")).first()[0]
