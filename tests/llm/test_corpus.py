@@ -309,6 +309,15 @@ def test_subwords_round_trip(docs):
     assert coded.where("decoded <> coalesce(text, '')").count() == 0
 
 
+def test_stretches_searched_together_get_the_same_ids():
+    vocabulary = subwords.pieces(subword_vocabulary())
+    made_up = [" the", " thwhingouor", " \u00e9leauxelle", "a", " ", " internationalisation", " \u65e5\u672c", " zz\U0001f600", " qqqqqqq"]
+    found = dict(subwords.ShortSearch(vocabulary).ids(made_up))
+    assert len(found) >= 6 and " zz\U0001f600" not in found
+    for stretch, ids in found.items():
+        assert np.frombuffer(ids, np.int32).tolist() == [i for run in subwords.viterbi(stretch, vocabulary) for i in run]
+
+
 def test_pipeline_stages(spark, docs, small_dir):
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", "text", "lang", "source", "n_chars")
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -5,7 +5,8 @@ positions as the longest piece has characters are open at a time; whenever all
 paths to them go through one boundary, the ids before it are final and are handed
 out. So memory does not grow with the text, except while paths stay apart. Texts
 are cut where no piece can cross (before spaces and beside most punctuation), and
-the ids of short stretches are remembered.
+the ids of short stretches are remembered. New short stretches of equal length are
+searched together, one array operation for all.
 
 Decoding returns the same text. Characters without a piece, and the mark that the
 vocabulary uses for spaces, are written as bytes. Null texts count as empty and
@@ -15,8 +16,10 @@ have no ids.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +28,9 @@ from tillscope.llm.pieces import SPACE, Pieces, pieces
 from tillscope.llm.tables import utf8
 
 _REMEMBERED = 250_000
+_SHORT = 64  # characters of a stretch that is remembered
+_TOGETHER = 1 << 20  # characters of texts whose new stretches are searched together
+_LETTERS = 127
 
 
 def viterbi(text: str, vocabulary: Pieces) -> Iterator[list[int]]:
@@ -62,25 +68,105 @@ def viterbi(text: str, vocabulary: Pieces) -> Iterator[list[int]]:
             final = meet
 
 
+class ShortSearch:
+    """The search of `viterbi` for many short stretches of common letters at a time.
+
+    `follow` leads from each beginning of a piece and a letter to the longer beginning, 0 if
+    there is none. Each of the letters is a piece by itself, so every position is reached.
+    """
+
+    def __init__(self, vocabulary: Pieces):
+        known = vocabulary.prefixes
+        common = Counter(c for p in known for c in p if known.get(c))
+        letters = {c: n for n, (c, _) in enumerate(common.most_common(_LETTERS))}
+        self.letter = np.full(0x110000, _LETTERS, np.uint8)
+        self.letter[[ord(c) for c in letters]] = list(letters.values())
+        places = {"": 1} | {p: n for n, p in enumerate(known, 2)}
+        self.follow = np.zeros((len(places) + 1, _LETTERS), np.int32)
+        self.score, self.id, self.length = np.full(len(places) + 1, -np.inf), np.zeros(len(places) + 1, np.int32), np.zeros(len(places) + 1, np.int32)
+        for piece, found in known.items():
+            place = places[piece]
+            if piece[-1] in letters:
+                self.follow[places[piece[:-1]], letters[piece[-1]]] = place
+            if found:
+                self.score[place], self.id[place], self.length[place] = found[0], found[1][0], len(piece)
+
+    def ids(self, stretches: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """Each stretch with its ids, except those with other letters."""
+        by_length = defaultdict(list)
+        for stretch in stretches:
+            by_length[len(stretch)].append(stretch)
+        for length, group in by_length.items():
+            letters = self.letter[np.frombuffer("".join(group).encode("utf-32-le", "surrogatepass"), np.uint32)].reshape(-1, length)
+            common = (letters < _LETTERS).all(axis=1)
+            yield from self._of_length(length, [s for s, c in zip(group, common.tolist()) if c], letters[common].T.copy())
+
+    def _of_length(self, length: int, group: list[str], letters: np.ndarray) -> Iterator[tuple[str, bytes]]:
+        best = np.full((length + 1, len(group)), -np.inf)
+        best[0] = 0
+        last = np.zeros((length + 1, len(group)), np.int32)  # the piece that ends at each position
+        for start in range(length):
+            place = np.ones(len(group), np.int32)
+            for end in range(start + 1, length + 1):
+                place = self.follow[place, letters[end - 1]]
+                if not place.any():
+                    break
+                score = best[start] + self.score[place]
+                better = score > best[end]
+                np.copyto(best[end], score, where=better)
+                np.copyto(last[end], place, where=better)
+        # From the end back, filling each row of ids from its right.
+        rows, at, ids = np.arange(len(group)), np.full(len(group), length), np.zeros((len(group), length), np.int32)
+        first = np.full(len(group), length)
+        while (open_rows := at > 0).any():
+            piece = last[at, rows]
+            first -= open_rows
+            ids[rows[open_rows], first[open_rows]] = self.id[piece[open_rows]]
+            at = at - np.where(open_rows, self.length[piece], 0)
+        data = ids.tobytes()
+        for row, (stretch, begin) in enumerate(zip(group, first.tolist())):
+            yield stretch, data[4 * (row * length + begin) : 4 * (row + 1) * length]
+
+
 class _Encoder(dict):
     def __init__(self, vocabulary: Pieces):
         super().__init__()
         self.vocabulary = vocabulary
+        self.short = None if vocabulary.crossing else ShortSearch(vocabulary)
 
     def __missing__(self, stretch: str) -> bytes:
         found = b"".join(array("i", run).tobytes() for run in viterbi(stretch, self.vocabulary))
-        if len(stretch) <= 64:
+        if len(stretch) <= _SHORT:
             if len(self) >= _REMEMBERED:
                 self.clear()
             self[stretch] = found
         return found
 
-    def encode(self, text: str) -> bytes:
-        if not text:
-            return b""
-        if self.vocabulary.crossing:
-            return self[" " + text]
-        return b"".join(map(self.__getitem__, self.vocabulary.stretches.findall(" " + text)))
+    def _learn(self, stretches: set[str]) -> None:
+        new = stretches - self.keys()
+        if len(self) + len(new) > _REMEMBERED:
+            self.clear()
+            new = stretches
+        self.update(self.short.ids(s for s in new if len(s) <= _SHORT))
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text in turn."""
+        if self.short is None:
+            yield from (self[" " + text] if text else b"" for text in texts)
+            return
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(self.vocabulary.stretches.findall(" " + text) if text else [])
+            size += len(text)
+            if size >= _TOGETHER:
+                yield from self._encode_together(waiting)
+                waiting, size = [], 0
+        yield from self._encode_together(waiting)
+
+    def _encode_together(self, texts: list[list[str]]) -> Iterator[bytes]:
+        self._learn(set().union(*texts))
+        for stretches in texts:
+            yield b"".join(map(self.__getitem__, stretches))
 
 
 _ENCODERS: dict[str, _Encoder] = {}
@@ -97,8 +183,7 @@ def encoded(docs: DataFrame, vocabulary_path: str, text_col: str = "text", name:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encode_text = encoder(vocabulary_path).encode
-        data = [encode_text(t.as_py().decode()) for t in texts]
+        data = list(encoder(vocabulary_path).encode(t.as_py().decode() for t in texts))
         offsets = array("i", [0])
         for d in data:
             offsets.append(offsets[-1] + len(d) // 4)
