@@ -103,18 +103,21 @@ class ShortSearch:
 
     def _of_length(self, length: int, group: list[str], letters: np.ndarray) -> Iterator[tuple[str, bytes]]:
         best = np.full((length + 1, len(group)), -np.inf)
-        best[0] = 0
+        best[0], follow = 0, self.follow.ravel()
         last = np.zeros((length + 1, len(group)), np.int32)  # the piece that ends at each position
         for start in range(length):
-            place = np.ones(len(group), np.int32)
+            rows, place = np.arange(len(group)), np.ones(len(group), np.int32)
             for end in range(start + 1, length + 1):
-                place = self.follow[place, letters[end - 1]]
-                if not place.any():
+                place = follow.take(place * _LETTERS + letters[end - 1].take(rows))
+                goes_on = place.nonzero()[0]
+                if not len(goes_on):
                     break
-                score = best[start] + self.score[place]
-                better = score > best[end]
-                np.copyto(best[end], score, where=better)
-                np.copyto(last[end], place, where=better)
+                if len(goes_on) < len(rows):
+                    rows, place = rows.take(goes_on), place.take(goes_on)
+                score = best[start].take(rows) + self.score.take(place)
+                better = (score > best[end].take(rows)).nonzero()[0]
+                found = rows.take(better)
+                best[end][found], last[end][found] = score.take(better), place.take(better)
         # From the end back, filling each row of ids from its right.
         rows, at, ids = np.arange(len(group)), np.full(len(group), length), np.zeros((len(group), length), np.int32)
         first = np.full(len(group), length)
