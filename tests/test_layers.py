@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from tillscope.operators.joins import join_lookup
 from tillscope.operators.ranking import exact_quantiles
 from tillscope.operators.scan import numbered_as_stored
-from tillscope.plans import cleaning, cohort, reporting
+from tillscope.plans import cleaning, cohort, reporting, star
 from tillscope.plans.profiling import _as_text
 from tillscope.plans.workspace import Workspace
 
@@ -91,3 +91,15 @@ def test_cohort_sales_are_summed_before_they_move(spark, small_dir):
     orders = reporting.order_summary_table(ws).where("customer_id IS NOT NULL")
     assert sales.count() <= orders.count()
     assert sales.agg(F.sum("sales_amount")).first()[0] == orders.agg(F.sum("order_revenue")).first()[0]
+
+
+def test_products_are_found_without_sorting_lines(spark, small_dir):
+    """The product dimension is built from a stored table that holds each code and description once."""
+    ws = Workspace(spark, small_dir)
+    lines = cleaning.flag_lines(ws)
+    ws.forget("dim_product")
+    products = star.dim_product_table(ws)
+    stored = spark.read.parquet(ws.path("product_spellings"))
+    assert products.count() - 1 <= stored.count() == stored.distinct().count() < lines.count() / 2
+    assert "Sort" not in star.product_spellings(lines)._jdf.queryExecution().sparkPlan().toString()
+    assert sorted(map(str, products.collect())) == sorted(map(str, star.build_dim_product(lines).collect()))
