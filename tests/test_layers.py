@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from tillscope.operators.joins import join_lookup
 from tillscope.operators.ranking import exact_quantiles
 from tillscope.operators.scan import numbered_as_stored
-from tillscope.plans import cleaning, cohort, reporting, star
+from tillscope.plans import cleaning, cohort, dashboard, reporting, star
 from tillscope.plans.profiling import _as_text
 from tillscope.plans.workspace import Workspace
 
@@ -103,3 +103,9 @@ def test_products_are_found_without_sorting_lines(spark, small_dir):
     assert products.count() - 1 <= stored.count() == stored.distinct().count() < lines.count() / 2
     assert "Sort" not in star.product_spellings(lines)._jdf.queryExecution().sparkPlan().toString()
     assert sorted(map(str, products.collect())) == sorted(map(str, star.build_dim_product(lines).collect()))
+
+
+def test_yearly_figures_copy_invoices_not_lines(spark, small_dir):
+    """Distinct counts copy each row several times; by then the lines of an invoice are summed."""
+    plan = dashboard.kpi_summary(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate" in plan.split("Expand")[-1]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.dates import is_partial_last_month, year_month
 from tillscope.operators.ranking import exact_quantiles, running_totals
 from tillscope.plans.business import IDENTIFIED_CUSTOMERS_SQL, VALID_LINES_SQL, customer_countries, top_k
+from tillscope.plans.cleaning import INVOICE_KEY
 from tillscope.plans.reporting import MONEY, identified_customers, valid_sales_table
 from tillscope.plans.star import UNKNOWN_KEY, dim_product_table
 from tillscope.plans.workspace import Workspace
@@ -24,7 +25,12 @@ MIN_COUNTRY_CUSTOMERS = 20
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, orders, customers, units and order value per year and overall (year null)."""
     ws = Workspace(spark, source_dir)
-    sales = valid_sales_table(ws).withColumn("year", F.year("full_date").cast("int"))
+    # Lines of an invoice lie together, so they are summed there before the rollup copies rows for each measure.
+    sales = (
+        valid_sales_table(ws)
+        .groupBy(INVOICE_KEY, "invoice", "customer_key", F.year("full_date").cast("int").alias("year"))
+        .agg(F.sum("sales_amount").alias("sales_amount"), F.sum("quantity").alias("quantity"))
+    )
     out = sales.rollup("year").agg(
         F.sum("sales_amount").cast(MONEY).alias("revenue"),
         F.count_distinct("invoice").alias("orders"),
