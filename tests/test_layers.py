@@ -109,3 +109,22 @@ def test_yearly_figures_copy_invoices_not_lines(spark, small_dir):
     """Distinct counts copy each row several times; by then the lines of an invoice are summed."""
     plan = dashboard.kpi_summary(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
     assert "HashAggregate" in plan.split("Expand")[-1]
+
+
+def test_validation_counts_lines_without_copying_them(spark, small_dir):
+    """Each line given twice counts twice, in the clean table and in the fact subset."""
+    ws = Workspace(spark, small_dir)
+    clean = cleaning.clean_lines(ws).withColumn(cleaning.INVOICE_KEY, F.upper(F.rtrim("invoice")))
+    report = cleaning.table_metrics(clean.unionByName(clean))
+    assert "Expand" not in report._jdf.queryExecution().sparkPlan().toString()
+    found = {(r.metric, r.table_name): r.value for r in report.collect()}
+    assert len(found) == 30
+    for name, lines in (("clean", clean), ("fact", clean.where(cleaning.valid_line_filter()))):
+        rows, units, lowest, codes, customers, countries = lines.agg(
+            F.count("*"), F.sum("quantity"), F.min("price"), *[F.count_distinct(c) for c in ("stock_code", "customer_id", "country")]
+        ).first()
+        assert (found["rows", name], found["repeated_rows", name], found["total_quantity", name]) == (2 * rows, rows, 2 * units)
+        assert found["min_price", name] == lowest and found["null_flags", name] == 0
+        assert (found["distinct_stock_codes", name], found["distinct_customers", name], found["distinct_countries", name]) == (codes, customers, countries)
+    nothing = {(r.metric, r.table_name): r.value for r in cleaning.table_metrics(clean.limit(0)).collect()}
+    assert nothing["rows", "fact"] == nothing["distinct_countries", "fact"] == 0 and nothing["revenue", "clean"] is None
