@@ -85,6 +85,36 @@ def test_repeated_lines_are_sorted_once(spark):
     assert "normalizenanandzero" not in keys and "_k_price" not in found.columns
 
 
+def test_repeats_are_found_without_sorting_lines(spark):
+    """Lines with numbers in place of their texts are hashed; the smallest spelling stays."""
+    texts = spark.createDataFrame([("a", "B "), ("a", "B"), ("A", "b"), ("c", None)], "stock_code string, description string")
+    numbers = {(r.stock_code, r.description): (r.product, r.product_group) for r in cleaning.number_spellings(texts, ["stock_code", "description"], "product").collect()}
+    assert numbers == {("A", "b"): (1, 1), ("a", "B"): (2, 1), ("a", "B "): (3, 1), ("c", None): (4, 4)}
+    rows = [("I", 3, 1, 2, 1, 5, 0.0), ("I", 2, 1, 7, 1, 5, -0.0), ("I", 4, 4, 1, 1, 5, None), ("I", 4, 4, 1, 1, 5, None)]
+    lines = spark.createDataFrame(rows, f"{cleaning.INVOICE_KEY} string, product int, product_group int, place int, place_group int, quantity long, price double")
+    lines = lines.selectExpr("*", "TIMESTAMP_NTZ'2022-02-01 08:00:00' invoice_date", "7L customer_id")
+    found = cleaning.dedup_numbered_lines(lines)
+    assert sorted((r.invoice, r.product, r.place, r.copies, str(r.price)) for r in found.collect()) == [("I", 2, 7, 2, "0.0"), ("I", 4, 1, 2, "None")]
+    assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_numbers_and_texts_give_the_same_lines(spark, small_dir, tmp_path, monkeypatch):
+    """Also where invoices and countries are spelled in several ways, which the test makes up."""
+    for name in ("non_product_codes", "description_rules"):
+        shutil.copyfile(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    for name in ("invoice_lines_archive", "invoice_lines"):
+        lines = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        again = lines.where("quantity % 3 = 0").withColumns({"invoice": F.concat(F.lower("invoice"), F.lit(" ")), "country": F.upper("country")})
+        lines.unionByName(again).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = []
+    for rows in (cleaning.LOOKUP_ROWS, 0):
+        monkeypatch.setattr(cleaning, "LOOKUP_ROWS", rows)
+        ws = Workspace(spark, str(tmp_path), str(tmp_path / f"layers_{rows}"))
+        columns = [*cleaning.LINE_COLUMNS, "copies"]
+        found.append([sorted(map(str, layer(ws).select(*columns).collect())) for layer in (cleaning.screened_lines, cleaning.resolved_lines)])
+    assert found[0] == found[1] and any("copies=2" in line for line in found[0][0])
+
+
 def test_cohort_sales_are_summed_before_they_move(spark, small_dir):
     ws = Workspace(spark, small_dir)
     sales = cohort.cohort_lines(ws)
